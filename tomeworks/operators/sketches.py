@@ -1,0 +1,64 @@
+"""Approximate counting with stated error bounds.
+
+``heavy_hitters`` is a mergeable frequency summary in the style of lossy
+counting: each partition counts its own items and keeps only those seen
+more than ``floor(eps * n_p)`` times, ``n_p`` being the partition's item
+count. An item's summed count ``s`` then undercounts its true count ``c``
+by at most ``D = sum_p floor(eps * n_p) <= eps * N`` over ``N`` items, so
+``s + D/2`` is within ``D/2`` of ``c``. Each partition ships at most
+``1/eps`` items, whatever the data.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+import math
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tomeworks.session import cut_lineage
+
+
+def _lossy_counter(eps: float):
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow.compute as pc
+
+        totals: dict[str, int] = {}
+        n = 0
+        for batch in batches:
+            col = batch.column(0)
+            n += len(col)
+            vc = pc.value_counts(col)
+            for v, c in zip(vc.field("values").to_pylist(), vc.field("counts").to_pylist()):
+                totals[v] = totals.get(v, 0) + c
+        cut = math.floor(eps * n)
+        keep = [(v, c) for v, c in totals.items() if c > cut and v is not None]
+        items = [v for v, _ in keep] + [None]
+        cnts = [c for _, c in keep] + [cut]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(items, pa.string()), pa.array(cnts, pa.int64())], names=["item", "cnt"]
+        )
+
+    return summarise
+
+
+def heavy_hitters(items: DataFrame, item: str, eps: float) -> DataFrame:
+    """Frequency estimates for the frequent values of column ``item``.
+
+    Columns: item, est (``s + D/2``), low (``s``), max_error (``D/2``).
+    Every value with true count above ``eps * N`` is present."""
+    if not 0 < eps < 1:
+        raise ValueError("eps must lie in (0, 1)")
+    schema = T.StructType([T.StructField("item", T.StringType()), T.StructField("cnt", T.LongType())])
+    partial = items.select(F.col(item).cast("string")).mapInArrow(_lossy_counter(eps), schema)
+    # The summary is small (at most 1/eps rows per partition); materialise it
+    # once so the items are not counted again for the slack.
+    partial = cut_lineage(partial)
+    slack = partial.filter(F.col("item").isNull()).agg(F.coalesce(F.sum("cnt"), F.lit(0))).scalar()
+    merged = partial.filter(F.col("item").isNotNull()).groupBy("item").agg(F.sum("cnt").alias("low"))
+    return merged.select(
+        "item", (F.col("low") + slack / 2).alias("est"), "low", (slack / 2).alias("max_error")
+    )
