@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from tomeworks.session import bounded_broadcast
 
 
+# Fields of a delivery in version order: the newest version is the maximum.
+VERSION_FIELDS = ["modified_at", "landed_at", "content", "book_id", "shelf_id"]
+
+
 def hidden_name(path: Column | str) -> Column:
     """True when the last path segment starts with ``_`` or ``.``."""
     p = F.col(path) if isinstance(path, str) else path
@@ -47,9 +51,10 @@ def current_corpus(book_files: DataFrame, file_removals: DataFrame) -> DataFrame
     visible = book_files.filter(~hidden_name("file_path")).select(
         "file_path", "book_id", "shelf_id", "content", "modified_at", "landed_at"
     )
-    newest_first = Window.partitionBy("file_path").orderBy(
-        F.desc("modified_at"), F.desc("landed_at"), "content", "book_id", "shelf_id"
-    )
+    # Distinct rows tying on both times are ordered by their remaining
+    # values, so the pick is deterministic and equals the maximum of the
+    # version struct that the streaming form keeps.
+    newest_first = Window.partitionBy("file_path").orderBy(*[F.desc(c) for c in VERSION_FIELDS])
     latest = visible.withColumn("_v", F.row_number().over(newest_first)).filter("_v = 1")
     last_removed = file_removals.groupBy("file_path").agg(
         F.max("removed_at").alias("_last_removed")
@@ -234,6 +239,7 @@ def catalog_file_reconciliation(book_catalog: DataFrame, corpus: DataFrame) -> D
 
 
 __all__ = [
+    "VERSION_FIELDS",
     "bounded_broadcast",
     "catalog_file_reconciliation",
     "corpus_version_history",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,13 @@ def shared_dir(spark: SparkSession) -> str:
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
+        if found:
+            spark.sparkContext.setCheckpointDir(found)
+    if not found and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own disk is the shared storage.
+        found = tempfile.mkdtemp(prefix="tomeworks-")
+        spark.sparkContext.setCheckpointDir(found)
+        found = spark.sparkContext.getCheckpointDir() or found
     if not found:
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by all executors"
@@ -45,3 +53,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     its lineage. Survives executor loss, unlike a local checkpoint."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def arrow_filesystem(path: str):
+    """An Arrow filesystem and in-filesystem path for a Hadoop-style path
+    (``file:/x``, ``file:///x``, ``s3://b/x``, ``hdfs://h/x`` or ``/x``)."""
+    from pyarrow import fs as pafs
+
+    if path.startswith("file:"):
+        rest = path[len("file:"):]
+        while rest.startswith("//"):
+            rest = rest[1:]
+        return pafs.LocalFileSystem(), rest
+    if "://" in path:
+        return pafs.FileSystem.from_uri(path)
+    return pafs.LocalFileSystem(), path

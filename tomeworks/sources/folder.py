@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tomeworks.session import arrow_filesystem
+
 INBOX_PREFIX = "/corpus/inbox/"
 
 
@@ -45,15 +47,12 @@ def read_corpus(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame
     )
 
 
-def _writer(root: str):
-    def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs as pafs
+def _writer(filesystem, base: str):
+    """Per-partition writer; ``filesystem`` is resolved once on the driver
+    and shipped with the closure, so the task imports nothing of ours."""
+    base = base.rstrip("/")
 
-        filesystem, base = pafs.FileSystem.from_uri(root) if "://" in root else (
-            pafs.LocalFileSystem(),
-            root,
-        )
-        base = base.rstrip("/")
+    def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made: set[str] = set()
         for batch in batches:
             rels = batch.column("rel").to_pylist()
@@ -94,6 +93,6 @@ def write_corpus_folder(corpus: DataFrame, root: str, prefix: str = INBOX_PREFIX
     out_schema = T.StructType(
         [T.StructField("rel", T.StringType()), T.StructField("n_bytes", T.LongType())]
     )
-    written = rows.mapInArrow(_writer(root), out_schema)
+    written = rows.mapInArrow(_writer(*arrow_filesystem(root)), out_schema)
     summary = written.agg(F.count("*").alias("n_files"), F.sum("n_bytes").alias("n_bytes")).first()
     return {"n_files": summary["n_files"], "n_bytes": summary["n_bytes"] or 0}

@@ -49,10 +49,9 @@ def read_json_object(path: str) -> "OrderedDict[str, object]":
     Meant for modest outputs: the object is assembled on the caller."""
     from pyarrow import fs as pafs
 
-    filesystem, base = pafs.FileSystem.from_uri(path) if "://" in path else (
-        pafs.LocalFileSystem(),
-        path,
-    )
+    from tomeworks.session import arrow_filesystem
+
+    filesystem, base = arrow_filesystem(path)
     infos = filesystem.get_file_info(pafs.FileSelector(base))
     parts = sorted(
         i.path for i in infos if i.type == pafs.FileType.File and i.base_name.startswith("part-")
