@@ -118,3 +118,25 @@ def collapse_terms(ranked: DataFrame, term: str = "term", value: str = "cnt", po
     return ranked.groupBy(F.col(term).alias("term")).agg(
         F.max_by(value, pos).alias("value"), F.min(pos).alias("pos")
     )
+
+
+def running_sum(
+    df: DataFrame, keys: list[str], order: list[Column | str], value: str, name: str = "running"
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the same ``keys``
+    up to and including this row in ``order``.
+
+    Rows are range-partitioned on (keys, order), so one key's rows may span
+    many partitions and no key is confined to one task. Each partition sums
+    its own rows; each (key, partition) then adds the totals of that key in
+    earlier partitions, a table with one row per key and partition."""
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    parted = cut_lineage(df.repartitionByRange(n, *keys, *order).withColumn("_part", F.spark_partition_id()))
+    inside = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = parted.withColumn("_local", F.sum(value).over(inside))
+    totals = parted.groupBy("_part", *keys).agg(F.sum(value).alias("_t"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", *keys, F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_off"))
+    out = local.join(offsets, ["_part", *keys])
+    return out.withColumn(name, F.col("_off") + F.col("_local")).drop("_part", "_local", "_off")

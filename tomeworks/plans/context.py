@@ -12,6 +12,7 @@ from tomeworks.operators.corpus import current_corpus
 from tomeworks.operators.tfidf import term_freq
 from tomeworks.operators.tokens import keyword_terms
 from tomeworks.sources.lists import punctuation, stop_list
+from tomeworks.session import cut_lineage
 from tomeworks.sources.tables import BookTables
 
 DEFAULT_PUNCT_SET = "classic"
@@ -27,6 +28,7 @@ class Library:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.tables = BookTables(spark, folder)
+        self._shared: dict[str, DataFrame] = {}
 
     @cached_property
     def corpus(self) -> DataFrame:
@@ -42,12 +44,14 @@ class Library:
         return keyword_terms(self.corpus if docs is None else docs, self.punct(set_name), key)
 
     def tf(self, set_name: str = DEFAULT_PUNCT_SET) -> DataFrame:
+        """Per-document term frequencies, lazily planned."""
         return term_freq(self.terms(set_name))
 
-    def n_docs(self, docs: DataFrame | None = None, key: str = "doc_id") -> Column:
-        """Units with at least one keyword term. Stripping never empties a
-        token, so this is the units whose text holds any non-white-space
-        character: a scan, not a tokenization."""
-        d = self.corpus if docs is None else docs
-        with_terms = d.filter(has_whitespace_token("text") & F.col(key).isNotNull())
-        return with_terms.agg(F.count_distinct(key)).scalar()
+    def shared_tf(self, set_name: str = DEFAULT_PUNCT_SET) -> DataFrame:
+        """Term frequencies materialised once in the shared checkpoint
+        folder, for queries that read them several times (scores, document
+        frequencies, N): the text is then merged and tokenized once."""
+        if set_name not in self._shared:
+            self._shared[set_name] = cut_lineage(self.tf(set_name))
+        return self._shared[set_name]
+

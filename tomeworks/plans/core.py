@@ -51,10 +51,10 @@ def document_frequencies(spark: SparkSession, folder: str, punct_set: str = DEFA
 def corpus_size(spark: SparkSession, folder: str, punct_set: str = DEFAULT_PUNCT_SET) -> DataFrame:
     """Documents with terms, the largest document frequency, all documents."""
     lib = Library(spark, folder)
-    tf = lib.tf(punct_set)
+    tf = lib.shared_tf(punct_set)
     df = tfidf.doc_freq(tf)
     return lib.corpus.agg(F.count("*").alias("n_rows")).select(
-        lib.n_docs().alias("n_docs"), df.agg(F.max("df")).scalar().alias("max_df"), "n_rows"
+        tfidf.n_units(tf).alias("n_docs"), df.agg(F.max("df")).scalar().alias("max_df"), "n_rows"
     )
 
 
@@ -71,14 +71,14 @@ def document_numbering(spark: SparkSession, folder: str) -> DataFrame:
 
 def idf_table(spark: SparkSession, folder: str, punct_set: str = DEFAULT_PUNCT_SET) -> DataFrame:
     """The inverse document frequency of every keyword term."""
-    lib = Library(spark, folder)
-    return tfidf.idf_table(tfidf.doc_freq(lib.tf(punct_set)), lib.n_docs())
+    tf = Library(spark, folder).shared_tf(punct_set)
+    return tfidf.idf_table(tfidf.doc_freq(tf), tfidf.n_units(tf))
 
 
 def tfidf_scores(spark: SparkSession, folder: str, punct_set: str = DEFAULT_PUNCT_SET) -> DataFrame:
     """The sparse TF-IDF table: every present term of every document."""
-    lib = Library(spark, folder)
-    return tfidf.tfidf_scores(lib.tf(punct_set), n_docs=lib.n_docs())
+    tf = Library(spark, folder).shared_tf(punct_set)
+    return tfidf.tfidf_scores(tf, n_docs=tfidf.n_units(tf))
 
 
 def token_strip_forms(spark: SparkSession, folder: str, punct_set: str = DEFAULT_PUNCT_SET) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tomeworks.operators import counts, tfidf, tokens
 from tomeworks.plans.context import DEFAULT_PUNCT_SET, Library
-from tomeworks.session import bounded_broadcast
+from tomeworks.session import bounded_broadcast, cut_lineage
 
 
 def _unit_counts(docs: DataFrame, key: str) -> DataFrame:
@@ -54,8 +54,8 @@ def language_top_content_words(spark: SparkSession, folder: str, k: int = 20) ->
 
 def _unit_keywords(lib: Library, key: str, k: int, punct_set: str, positive_only: bool) -> DataFrame:
     docs = lib.corpus.filter(F.col(key).isNotNull())
-    tf = tfidf.term_freq(lib.terms(punct_set, docs=docs, key=key), key)
-    scores = tfidf.tfidf_scores(tf, key, lib.n_docs(docs, key), precision=6)
+    tf = cut_lineage(tfidf.term_freq(lib.terms(punct_set, docs=docs, key=key), key))
+    scores = tfidf.tfidf_scores(tf, key, tfidf.n_units(tf, key), precision=6)
     if positive_only:
         scores = scores.filter(F.col("score") > 0)
     best = tfidf.top_k_per_doc(scores, k, key)

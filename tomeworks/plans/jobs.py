@@ -100,8 +100,8 @@ def top_tfidf_keywords(
     (rounded to 6 places), only terms present in the document.
     Columns: doc_id, rank, term, tf, score."""
     counts.check_k(k)
-    lib = Library(spark, folder)
-    return tfidf.top_keywords(lib.tf(punct_set), k, n_docs=lib.n_docs())
+    tf = Library(spark, folder).shared_tf(punct_set)
+    return tfidf.top_keywords(tf, k, n_docs=tfidf.n_units(tf))
 
 
 def zero_filled_tfidf_keywords(
@@ -110,8 +110,8 @@ def zero_filled_tfidf_keywords(
     """As ``top_tfidf_keywords``, but every vocabulary term competes in every
     document with terms, an absent term scoring 0."""
     counts.check_k(k)
-    lib = Library(spark, folder)
-    return tfidf.top_keywords(lib.tf(punct_set), k, n_docs=lib.n_docs(), zero_filled=True)
+    tf = Library(spark, folder).shared_tf(punct_set)
+    return tfidf.top_keywords(tf, k, n_docs=tfidf.n_units(tf), zero_filled=True)
 
 
 def flat_tfidf_keywords(

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from tomeworks.operators import tfidf
 from tomeworks.operators.learn import NaiveBayesModel, train_naive_bayes
 from tomeworks.plans.context import DEFAULT_PUNCT_SET, Library
-from tomeworks.session import fresh_dir
+from tomeworks.session import cut_lineage, fresh_dir
 
 
 def book_term_counts(lib: Library, punct_set: str = DEFAULT_PUNCT_SET) -> DataFrame:
     """Keyword-term counts per book: book_id, term, n."""
     docs = lib.corpus.filter(F.col("book_id").isNotNull())
     tf = tfidf.term_freq(lib.terms(punct_set, docs=docs, key="book_id"), "book_id")
-    return tf.select("book_id", "term", F.col("tf").alias("n"))
+    return cut_lineage(tf.select("book_id", "term", F.col("tf").alias("n")))
 
 
 def classify_books(

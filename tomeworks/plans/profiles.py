@@ -54,8 +54,9 @@ def stopword_candidates(
     """Terms in at least half of all documents, and whether the stop list
     already holds them."""
     lib = Library(spark, folder)
-    n = lib.n_docs()
-    df = tfidf.doc_freq(lib.tf(punct_set))
+    tf = lib.shared_tf(punct_set)
+    n = tfidf.n_units(tf)
+    df = tfidf.doc_freq(tf)
     common = df.filter(F.col("df") * 2 >= n)
     listed = bounded_broadcast(lib.stop(stop_list).withColumn("_listed", F.lit(True)))
     return common.join(listed, "term", "left").select(
