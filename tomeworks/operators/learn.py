@@ -1,17 +1,11 @@
-"""Multinomial Naive Bayes over term counts, as joins and aggregations.
+"""Text classification over term counts, as joins and aggregations.
 
-Training counts each label's term occurrences; scoring joins a unit's term
-counts with the per-term label weights and sums them. Both are ordinary
-shuffles keyed by term and by unit, so neither the vocabulary nor any unit
-has to fit in one task.
-
-With smoothing ``alpha`` and training vocabulary ``V``::
-
-    log P(y | d) ~ log prior(y) + sum_t n(d,t) log((c(y,t) + alpha) / (c(y) + alpha |V|))
-
-which is split into a per-label base ``n(d) * log(alpha / (c(y) + alpha|V|))``
-and a sparse part ``sum_t n(d,t) * log((c(y,t) + alpha) / alpha)`` over the
-terms the label has seen, so absent (label, term) pairs need no rows.
+A nearest-centroid (Rocchio) classifier: training units become unit-length
+TF-IDF vectors, each class's centroid is their normalised sum, and a unit is
+labelled by the centroid with the largest cosine. Training and scoring are
+shuffles keyed by term, by unit and by class, so neither the vocabulary nor
+any unit has to fit in one task, and the model is a table of one row per
+class and term.
 """
 
 from __future__ import annotations
@@ -20,61 +14,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-class NaiveBayesModel:
-    """Weights (label, term, weight) and per-label bases (label, log_prior,
-    log_unseen); stored as two Parquet tables."""
+class CentroidModel:
+    """Nearest-centroid text classifier on TF-IDF vectors (cosine).
+
+    ``idf`` is (term, idf) from the training units; ``centroids`` is
+    (cls, label, term, weight), one unit-length centroid per class. A class
+    is a label or a finer group of it (for example genre within language),
+    so one label may own several centroids. Scoring joins a unit's term
+    weights with the centroids on term, at most one row per class and term,
+    and sums: no pair of units is ever formed."""
 
-    def __init__(self, weights: DataFrame, labels: DataFrame):
-        self.weights = weights
-        self.labels = labels
+    def __init__(self, idf: DataFrame, centroids: DataFrame, fallback: DataFrame):
+        self.idf = idf
+        self.centroids = centroids
+        self.fallback = fallback
 
     def save(self, path: str) -> None:
-        self.weights.write.mode("overwrite").parquet(f"{path}/weights")
-        self.labels.write.mode("overwrite").parquet(f"{path}/labels")
+        self.idf.write.mode("overwrite").parquet(f"{path}/idf")
+        self.centroids.write.mode("overwrite").parquet(f"{path}/centroids")
+        self.fallback.write.mode("overwrite").parquet(f"{path}/fallback")
 
     @classmethod
-    def load(cls, spark, path: str) -> "NaiveBayesModel":
-        return cls(spark.read.parquet(f"{path}/weights"), spark.read.parquet(f"{path}/labels"))
+    def load(cls, spark, path: str) -> "CentroidModel":
+        return cls(
+            spark.read.parquet(f"{path}/idf"),
+            spark.read.parquet(f"{path}/centroids"),
+            spark.read.parquet(f"{path}/fallback"),
+        )
 
     def predict(self, counts: DataFrame, key: str) -> DataFrame:
-        """Most likely label per unit of ``counts`` (key, term, n); ties go
-        to the smaller label. Columns: key, label."""
-        sizes = counts.groupBy(key).agg(F.sum("n").alias("_len"))
-        sparse = (
-            counts.join(self.weights, "term")
-            .groupBy(key, "label")
-            .agg(F.sum(F.col("n") * F.col("weight")).alias("_s"))
-        )
-        # Every label competes, even one that has seen none of the unit's
-        # terms; the label list is small (one row per class).
-        classes = self.labels.agg(
-            F.collect_list(F.struct("label", "log_prior", "log_unseen"))
-        ).scalar()
-        grid = sizes.select(key, "_len", F.explode(classes).alias("_c")).select(key, "_len", "_c.*")
-        full = grid.join(sparse, [key, "label"], "left").select(
-            key,
-            "label",
-            (F.col("log_prior") + F.col("_len") * F.col("log_unseen") + F.coalesce("_s", F.lit(0.0))).alias(
-                "_score"
-            ),
+        """Label of the most similar centroid per unit of ``counts`` (key,
+        term, n); ties go to the smaller label. A unit none of whose terms
+        was seen in training gets the most common training label.
+        Columns: key, label."""
+        weights = counts.join(self.idf, "term").select(key, "term", (F.col("n") * F.col("idf")).alias("w"))
+        sims = (
+            weights.join(self.centroids, "term")
+            .groupBy(key, "cls", "label")
+            .agg(F.sum(F.col("w") * F.col("weight")).alias("_s"))
         )
-        best = full.groupBy(key).agg(F.min(F.struct((-F.col("_score")).alias("_neg"), "label")).alias("_b"))
-        return best.select(key, F.col("_b.label").alias("label"))
+        best = sims.groupBy(key).agg(F.min(F.struct((-F.col("_s")).alias("_neg"), "label")).alias("_b"))
+        units = counts.select(key).distinct()
+        majority = self.fallback.select("label").scalar()
+        return units.join(best, key, "left").select(key, F.coalesce(F.col("_b.label"), majority).alias("label"))
 
 
-def train_naive_bayes(counts: DataFrame, labels: DataFrame, key: str, alpha: float = 1.0) -> NaiveBayesModel:
-    """Fit on ``counts`` (key, term, n) of the units in ``labels`` (key, label)."""
+def train_centroids(counts: DataFrame, labels: DataFrame, key: str, group: list[str] | None = None) -> CentroidModel:
+    """Fit on ``counts`` (key, term, n) of the units in ``labels`` (key,
+    label, and the ``group`` columns that split a label into classes)."""
+    group = group or []
     rows = counts.join(labels, key)
-    per = rows.groupBy("label", "term").agg(F.sum("n").alias("c"))
-    totals = per.groupBy("label").agg(F.sum("c").alias("_total"))
-    vocab = per.agg(F.count_distinct("term")).scalar()
     units = labels.join(counts.select(key).distinct(), key)
-    priors = units.groupBy("label").agg(F.count("*").alias("_units"))
-    n_units = units.agg(F.count("*")).scalar()
-    label_table = totals.join(priors, "label").select(
-        "label",
-        F.log(F.col("_units") / n_units).alias("log_prior"),
-        F.log(F.lit(alpha) / (F.col("_total") + F.lit(alpha) * vocab)).alias("log_unseen"),
+    n_train = units.agg(F.count("*")).scalar()
+    idf = rows.groupBy("term").agg(F.count("*").alias("_df")).select(
+        "term", F.log(n_train / F.col("_df")).alias("idf")
+    )
+    v = rows.join(idf, "term").withColumn("v", F.col("n") * F.col("idf"))
+    norms = v.groupBy(key).agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("_norm"))
+    cls = F.concat_ws("|", F.col("label"), *[F.coalesce(F.col(g).cast("string"), F.lit("")) for g in group])
+    unit = v.join(norms, key).filter(F.col("_norm") > 0).select(
+        cls.alias("cls"), "label", "term", (F.col("v") / F.col("_norm")).alias("u")
+    )
+    sums = unit.groupBy("cls", "label", "term").agg(F.sum("u").alias("c"))
+    lengths = sums.groupBy("cls").agg(F.sqrt(F.sum(F.col("c") * F.col("c"))).alias("_len"))
+    centroids = sums.join(lengths, "cls").filter(F.col("_len") > 0).select(
+        "cls", "label", "term", (F.col("c") / F.col("_len")).alias("weight")
     )
-    weights = per.select("label", "term", F.log((F.col("c") + alpha) / F.lit(alpha)).alias("weight"))
-    return NaiveBayesModel(weights, label_table)
+    fallback = units.groupBy("label").agg(F.count("*").alias("_n")).orderBy(F.desc("_n"), "label").limit(1)
+    return CentroidModel(idf, centroids, fallback.select("label"))

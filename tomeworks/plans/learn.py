@@ -1,9 +1,11 @@
 """Genre and language of uncatalogued books, learned from catalogued ones.
 
 A book's text is all of its current files; its features are its keyword
-terms' counts. Training and prediction are Naive Bayes aggregations (see
-``tomeworks.operators.learn``); the trained model is stored as tables under
-the given folder and read back for prediction.
+terms' TF-IDF weights. The model is a nearest-centroid classifier (see
+``tomeworks.operators.learn``): one centroid per label, or for genre one per
+genre and catalog language, because the invented vocabularies that mark a
+genre differ between languages. It is stored as tables under the given
+folder and read back for prediction.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomeworks.operators import tfidf
-from tomeworks.operators.learn import NaiveBayesModel, train_naive_bayes
+from tomeworks.operators.learn import CentroidModel, train_centroids
 from tomeworks.plans.context import DEFAULT_PUNCT_SET, Library
 from tomeworks.session import cut_lineage, fresh_dir
 
@@ -28,22 +30,22 @@ def classify_books(
     spark: SparkSession,
     folder: str,
     label: str,
+    group: list[str] | None = None,
     model_dir: str | None = None,
     predictions_dir: str | None = None,
     punct_set: str = DEFAULT_PUNCT_SET,
-    alpha: float = 1.0,
 ) -> DataFrame:
-    """Train on books whose catalog ``label`` is known, store the model,
-    and predict ``label`` for every book with text whose label is null.
-    Columns: book_id, ``label``."""
+    """Train on books whose catalog ``label`` is known (one centroid per
+    label and ``group`` value), store the model, and predict ``label`` for
+    every book with text whose label is null. Columns: book_id, ``label``."""
     lib = Library(spark, folder)
     counts = book_term_counts(lib, punct_set)
-    catalog = lib.tables.book_catalog.select("book_id", F.col(label).alias("label"))
+    catalog = lib.tables.book_catalog.select("book_id", F.col(label).alias("label"), *(group or []))
     known = catalog.filter(F.col("label").isNotNull())
-    model = train_naive_bayes(counts, known, "book_id", alpha)
+    model = train_centroids(counts, known, "book_id", group)
     model_dir = model_dir or fresh_dir(spark, f"{label}-model")
     model.save(model_dir)
-    stored = NaiveBayesModel.load(spark, model_dir)
+    stored = CentroidModel.load(spark, model_dir)
     unknown = catalog.filter(F.col("label").isNull()).select("book_id")
     todo = counts.join(unknown, "book_id", "left_semi")
     predicted = stored.predict(todo, "book_id").select("book_id", F.col("label").alias(label))
@@ -55,9 +57,9 @@ def classify_books(
 
 def genre_classifier(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """Predicted genre of every uncatalogued-genre book that has text."""
-    return classify_books(spark, folder, "genre", model_dir)
+    return classify_books(spark, folder, "genre", ["lang"], model_dir)
 
 
 def language_identifier(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """Predicted language of every book without a catalog language."""
-    return classify_books(spark, folder, "lang", model_dir)
+    return classify_books(spark, folder, "lang", None, model_dir)
