@@ -6,7 +6,7 @@ import inspect
 import pytest
 from pyspark.sql import functions as F
 
-from tomeworks.plans import core, duplicates, groups, jobs, keywords, learn, profiles, search, sketches
+from tomeworks.plans import asof, core, duplicates, groups, jobs, keywords, learn, profiles, search, sketches
 from tomeworks.plans.incremental import incremental_tfidf_refresh
 
 COLUMNS = {
@@ -69,9 +69,10 @@ COLUMNS = {
     "genre_classifier": ["book_id", "genre"],
     "language_identifier": ["book_id", "lang"],
     "incremental_tfidf_refresh": ["doc_id", "term", "tf", "score"],
+    "lookup_answers_as_of": ["lookup_id", "rank", "doc_id", "score"],
 }
 
-MODULES = [core, duplicates, groups, jobs, keywords, learn, profiles, search, sketches]
+MODULES = [asof, core, duplicates, groups, jobs, keywords, learn, profiles, search, sketches]
 
 
 def _function(name):

@@ -92,3 +92,16 @@ def test_rank_all_is_dense_and_ordered(spark):
     vocab = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5), ("d", 1)], "term string, cnt bigint")
     got = [(r.rank, r.term) for r in counts.rank_all(vocab).orderBy("rank").collect()]
     assert got == [(1, "c"), (2, "a"), (3, "b"), (4, "d")]
+
+
+def test_posting_blocks_cover_the_index(spark):
+    # Made-up skewed table: one term in every document, others rare.
+    rows = [(f"d{i:04d}", "hot", 1 + i % 3) for i in range(2500)] + [("d0001", "rare", 2), ("d0007", "odd", 1)]
+    tf = spark.createDataFrame(rows, "doc_id string, term string, tf bigint")
+    blocks = tfidf.posting_blocks(tf, block=1000).collect()
+    hot = sorted((r.block_no, r.postings) for r in blocks if r.term == "hot")
+    assert [b for b, _ in hot] == [0, 1, 2] and [len(p) for _, p in hot] == [1000, 1000, 500]
+    flat = [(p.doc_id, p.tf) for _, ps in hot for p in ps]
+    assert flat == sorted((d, t) for d, term, t in rows if term == "hot")
+    index = {r.term: r for r in tfidf.inverted_index(tf).collect()}
+    assert index["hot"].df == 2500 and [(p.doc_id, p.tf) for p in index["rare"].postings] == [("d0001", 2)]

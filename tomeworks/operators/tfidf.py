@@ -11,7 +11,7 @@ The unit key is a parameter, so the same operators score documents, books
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tomeworks.operators.counts import check_k, dense_index, top_k_per_group
@@ -176,10 +176,15 @@ def inverted_index(tf: DataFrame, key: str = "doc_id") -> DataFrame:
 
 def posting_blocks(tf: DataFrame, block: int = 10_000, key: str = "doc_id") -> DataFrame:
     """Postings in blocks of at most ``block`` entries per row: columns term,
-    block_no, postings. Bounded row size whatever a term's frequency; the
-    block number comes from a per-term window over narrow rows."""
-    w = Window.partitionBy("term").orderBy(key)
-    numbered = tf.select("term", key, "tf", (F.row_number().over(w) - 1).alias("_i"))
-    return numbered.groupBy("term", F.floor(F.col("_i") / block).alias("block_no")).agg(
-        F.sort_array(F.collect_list(F.struct(F.col(key).alias("doc_id"), "tf"))).alias("postings")
+    block_no, postings (ascending key order across and within blocks).
+
+    Each posting is numbered within its term by a distributed running count
+    (``counts.running_sum``), so a term present in most documents is
+    numbered across many tasks rather than in one window partition."""
+    from tomeworks.operators.counts import running_sum
+
+    one = tf.select("term", F.col(key).alias("doc_id"), "tf", F.lit(1).alias("_one"))
+    numbered = running_sum(one, ["term"], ["doc_id"], "_one", "_i")
+    return numbered.groupBy("term", F.floor((F.col("_i") - 1) / block).alias("block_no")).agg(
+        F.sort_array(F.collect_list(F.struct("doc_id", "tf"))).alias("postings")
     )
