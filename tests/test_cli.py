@@ -32,3 +32,28 @@ def test_keywords_records(sf0001, scratch):
     rows = [json.loads(line) for name in os.listdir(out) if name.startswith("part-") for line in open(f"{out}/{name}")]
     assert rows and set(rows[0]) == {"doc_id", "rank", "term", "tf", "score"}
     assert max(r["rank"] for r in rows) == 2
+
+
+def test_folder_corpus_jobs(scratch):
+    # Made-up books and side files, laid out as a folder of text files.
+    books = f"{scratch}/books"
+    os.makedirs(books)
+    texts = {"b1.txt": "The cat\r\nthe  dog\n\nTHE cat", "b2.txt": "a\tb cat I dog", "b3.txt": "said, said, go."}
+    for name, text in texts.items():
+        with open(f"{books}/{name}", "w", encoding="utf-8") as f:
+            f.write(text)
+    with open(f"{scratch}/stop.txt", "w") as f:
+        f.write("the\na\n")
+    with open(f"{scratch}/punc.txt", "w") as f:
+        f.write('[".", ","]\n')
+    out = f"{scratch}/c"
+    done = run("top_stripped_words", "--corpus", books, "--stopwords", f"{scratch}/stop.txt",
+               "--punctuation", f"{scratch}/punc.txt", "--k", "3", "--out", out)
+    assert done.returncode == 0, done.stderr[-2000:]
+    # "dog" and "said," tie at 2; the smaller raw token ranks first.
+    assert list(read_json_object(out).items()) == [("cat", 3), ("dog", 2), ("said", 2)]
+    out = f"{scratch}/d"
+    done = run("top_tfidf_keywords", "--corpus", books, "--punctuation", f"{scratch}/punc.txt", "--k", "1", "--out", out)
+    assert done.returncode == 0, done.stderr[-2000:]
+    rows = [json.loads(line) for name in os.listdir(out) if name.startswith("part-") for line in open(f"{out}/{name}")]
+    assert {r["doc_id"]: r["term"] for r in rows} == {"b1.txt": "the", "b2.txt": "a", "b3.txt": "said"}

@@ -87,3 +87,14 @@ def test_daily_counts_and_new_terms(spark, scratch):
     first = {r.term: (r.first_landed_at, r.first_path) for r in new.collect()}
     assert first["text"] == (t(4, 1), "/corpus/inbox/a/2/w.txt")
     assert first["alpha"] == (t(1, 1), "/corpus/inbox/a/1/v.txt")
+
+
+def test_empty_batches_leave_an_empty_log(spark, scratch):
+    from tomeworks.streaming.changelog import ChangeLog
+
+    log = ChangeLog(spark, f"{scratch}/log", ["k"])
+    log.write(spark.createDataFrame([], "k string, v bigint, deleted boolean"), 0)
+    assert log.entries() is None
+    assert log.current(schema="k string, v bigint").count() == 0
+    log.write(spark.createDataFrame([("a", 1, False)], "k string, v bigint, deleted boolean"), 1)
+    assert [tuple(r) for r in log.current().collect()] == [("a", 1)]

@@ -5,6 +5,14 @@
         --punct-set classic --out /out/top_stripped
     python -m tomeworks top_tfidf_keywords --tables /data/library --k 5 --out /out/keywords
 
+A folder of plain-text files can stand in for the tables for the four jobs
+(``top_words``, ``top_content_words``, ``top_stripped_words``,
+``top_tfidf_keywords``): pass ``--corpus`` with ``--stopwords`` (one word per
+line) and ``--punctuation`` (every character counts)::
+
+    python -m tomeworks top_stripped_words --corpus /data/books --stopwords stopwords.txt \
+        --punctuation punc.txt --k 40 --out /out/top_stripped
+
 Word-count jobs are written as one JSON object from term to count in rank
 order; keyword jobs as JSON records keeping doc_id (``--flat`` for one
 term-to-score object); everything else as Parquet. Earlier output at
@@ -20,7 +28,15 @@ from pyspark.sql import SparkSession
 
 from tomeworks.plans import asof, core, duplicates, groups, jobs, keywords, learn, profiles, search, sketches
 from tomeworks.plans.incremental import incremental_tfidf_refresh
-from tomeworks.sources import write_counts_json, write_json_object, write_keywords_json
+from tomeworks.operators import jobs as corpus_jobs
+from tomeworks.sources import (
+    read_corpus,
+    read_punctuation,
+    read_stopwords,
+    write_counts_json,
+    write_json_object,
+    write_keywords_json,
+)
 
 MODULES = [core, jobs, profiles, groups, search, keywords, duplicates, sketches, learn, asof]
 COUNT_OBJECTS = {"top_words", "top_content_words", "merged_stripped_word_counts"}
@@ -41,7 +57,11 @@ def main(argv: list[str] | None = None) -> None:
     queries = named_queries()
     parser = argparse.ArgumentParser(prog="tomeworks", description=__doc__.split("\n")[0])
     parser.add_argument("query", choices=sorted(queries))
-    parser.add_argument("--tables", required=True, help="folder holding <table>.parquet files")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder holding <table>.parquet files")
+    source.add_argument("--corpus", help="folder of plain-text files, one document per file")
+    parser.add_argument("--stopwords", help="stop-word file for --corpus")
+    parser.add_argument("--punctuation", help="punctuation file for --corpus")
     parser.add_argument("--out", required=True, help="output folder (replaced)")
     parser.add_argument("--k", type=int, help="number of results (top-k queries)")
     parser.add_argument("--stop-list", help="stop list name, e.g. en-core")
@@ -49,6 +69,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--flat", action="store_true", help="keywords as one term-to-score object")
     args = parser.parse_args(argv)
 
+    if args.corpus:
+        spark = SparkSession.builder.appName(f"tomeworks {args.query}").getOrCreate()
+        result = _folder_job(spark, parser, args)
+        _write(result, args)
+        return
+
     fn = queries[args.query]
     accepted = inspect.signature(fn).parameters
     kwargs = {}
@@ -60,7 +86,29 @@ def main(argv: list[str] | None = None) -> None:
             kwargs[param] = value
 
     spark = SparkSession.builder.appName(f"tomeworks {args.query}").getOrCreate()
-    result = fn(spark, args.tables, **kwargs)
+    _write(fn(spark, args.tables, **kwargs), args)
+
+
+def _folder_job(spark, parser, args):
+    docs = read_corpus(spark, args.corpus)
+    k = args.k
+    if args.query == "top_words":
+        return corpus_jobs.top_words(docs, k or 40)
+    if args.query in {"top_content_words", "top_stripped_words"} and not args.stopwords:
+        parser.error("--stopwords is required")
+    if args.query in {"top_stripped_words", "top_tfidf_keywords"} and not args.punctuation:
+        parser.error("--punctuation is required")
+    if args.query == "top_content_words":
+        return corpus_jobs.top_content_words(docs, read_stopwords(spark, args.stopwords), k or 40)
+    if args.query == "top_stripped_words":
+        stop = read_stopwords(spark, args.stopwords)
+        return corpus_jobs.top_stripped_words(docs, stop, read_punctuation(spark, args.punctuation), k or 40)
+    if args.query == "top_tfidf_keywords":
+        return corpus_jobs.top_keywords(docs, read_punctuation(spark, args.punctuation), k or 5)
+    parser.error(f"{args.query} needs --tables")
+
+
+def _write(result, args) -> None:
     if args.query in COUNT_OBJECTS:
         write_counts_json(result, args.out)
     elif args.query == "top_stripped_words":

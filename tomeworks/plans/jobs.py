@@ -6,22 +6,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tomeworks.functions.text import strip_two_edges
-from tomeworks.operators import counts, tfidf, tokens
+from tomeworks.operators import counts, tfidf
+from tomeworks.operators import jobs as corpus_jobs
 from tomeworks.plans.context import DEFAULT_PUNCT_SET, DEFAULT_STOP_LIST, Library
 
 
-def _space_terms(lib: Library) -> DataFrame:
-    return tokens.space_tokens(lib.corpus).select(F.col("token").alias("term"))
-
-
 def top_words(spark: SparkSession, folder: str, k: int = 40, min_count: int = 3) -> DataFrame:
-    """The ``k`` most frequent word-count tokens among those seen at least
-    ``min_count`` times. Columns: rank, term, cnt."""
+    """The ``k`` most frequent word-count tokens of the current corpus among
+    those seen at least ``min_count`` times. Columns: rank, term, cnt."""
     counts.check_k(k)
-    lib = Library(spark, folder)
-    vocab = counts.filter_min_count(counts.word_counts(_space_terms(lib)), min_count)
-    return counts.top_k(vocab, k)
+    return corpus_jobs.top_words(Library(spark, folder).corpus, k, min_count)
 
 
 def top_content_words(spark: SparkSession, folder: str, k: int = 40, stop_list: str = DEFAULT_STOP_LIST) -> DataFrame:
@@ -29,20 +23,7 @@ def top_content_words(spark: SparkSession, folder: str, k: int = 40, stop_list:
     removed (compared exactly as stored). Columns: rank, term, cnt."""
     counts.check_k(k)
     lib = Library(spark, folder)
-    vocab = counts.word_counts(_space_terms(lib))
-    return counts.top_k(counts.remove_stopwords(vocab, lib.stop(stop_list)), k)
-
-
-def _stripped_ranked(lib: Library, k: int, stop_list: str, punct_set: str) -> DataFrame:
-    terms = tokens.filter_min_length(_space_terms(lib), 2)
-    vocab = counts.remove_stopwords(counts.word_counts(terms), lib.stop(stop_list))
-    best = counts.top_k(vocab, k)
-    return best.select(
-        "rank",
-        F.col("term").alias("raw_token"),
-        strip_two_edges("term", lib.punct(punct_set)).alias("term"),
-        "cnt",
-    )
+    return corpus_jobs.top_content_words(lib.corpus, lib.stop(stop_list), k)
 
 
 def top_stripped_words(
@@ -57,7 +38,8 @@ def top_stripped_words(
     counting; stripped terms may repeat and are not merged.
     Columns: rank, raw_token, term, cnt."""
     counts.check_k(k)
-    return _stripped_ranked(Library(spark, folder), k, stop_list, punct_set)
+    lib = Library(spark, folder)
+    return corpus_jobs.top_stripped_words(lib.corpus, lib.stop(stop_list), lib.punct(punct_set), k)
 
 
 def top_stripped_words_collapsed(
@@ -86,11 +68,7 @@ def merged_stripped_word_counts(
     come back. Columns: rank, term, cnt."""
     counts.check_k(k)
     lib = Library(spark, folder)
-    raw = tokens.filter_min_length(_space_terms(lib), 2)
-    stripped = raw.select(strip_two_edges("term", lib.punct(punct_set)).alias("term"))
-    kept = tokens.drop_empty(stripped)
-    vocab = counts.remove_stopwords(counts.word_counts(kept), lib.stop(stop_list))
-    return counts.top_k(vocab, k)
+    return corpus_jobs.merged_stripped_words(lib.corpus, lib.stop(stop_list), lib.punct(punct_set), k)
 
 
 def top_tfidf_keywords(
