@@ -169,7 +169,9 @@ def removal_audit(file_removals: DataFrame, book_files: DataFrame) -> DataFrame:
     )
 
 
-def corpus_version_history(book_files: DataFrame, file_removals: DataFrame) -> DataFrame:
+def corpus_version_history(
+    book_files: DataFrame, file_removals: DataFrame, with_identity: bool = False
+) -> DataFrame:
     """Every version of every path with its validity interval.
 
     Versions are the distinct delivery rows of a path in ``modified_at``,
@@ -178,7 +180,9 @@ def corpus_version_history(book_files: DataFrame, file_removals: DataFrame) -> D
     ``landed_at`` and the first removal of the path at or after its start
     (null when neither exists). ``removed`` tells that the interval was
     ended by a removal (one that comes before the next version, or any for
-    the last version). Hidden names and empty or null content are kept."""
+    the last version). Hidden names and empty or null content are kept.
+    ``with_identity`` adds ``vid``, a string naming the version by all its
+    fields, for tables that track versions across reruns."""
     versions = distinct_deliveries(book_files).select(
         "file_path", "modified_at", "landed_at", "content_print", "book_id", "shelf_id",
         "byte_size", "delivery",
@@ -187,8 +191,10 @@ def corpus_version_history(book_files: DataFrame, file_removals: DataFrame) -> D
         "modified_at", "landed_at", "content_print", "book_id", "shelf_id", "byte_size",
         "delivery",
     )
+    identity = F.to_json(F.struct("modified_at", "landed_at", "content_print", "book_id", "shelf_id", "byte_size", "delivery"))
     versions = versions.select(
         "file_path",
+        identity.alias("vid"),
         "modified_at",
         F.col("landed_at").alias("valid_from"),
         F.row_number().over(in_order).cast("int").alias("version_no"),
@@ -210,6 +216,7 @@ def corpus_version_history(book_files: DataFrame, file_removals: DataFrame) -> D
     valid_to = F.when(removed, rem).otherwise(nxt)
     return v.select(
         "file_path",
+        *(["vid"] if with_identity else []),
         "version_no",
         "modified_at",
         "valid_from",

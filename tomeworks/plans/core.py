@@ -12,7 +12,9 @@ from tomeworks.sources import lists
 
 
 def current_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest readable version of every visible file path."""
+    """The newest readable version of every visible file path. The table
+    kept up to date by reruns is ``plans.maintained.CorpusTable``; the
+    streaming form is ``streaming.CorpusStream``."""
     return Library(spark, folder).corpus
 
 

@@ -16,7 +16,7 @@ from tomeworks.functions.time import utc_month
 from tomeworks.operators import corpus as corpus_ops
 from tomeworks.operators import counts, tfidf, tokens
 from tomeworks.plans.context import DEFAULT_PUNCT_SET, DEFAULT_STOP_LIST, Library
-from tomeworks.session import bounded_broadcast
+from tomeworks.session import bounded_broadcast, cut_lineage
 
 
 def document_length_profile(spark: SparkSession, folder: str, punct_set: str = DEFAULT_PUNCT_SET) -> DataFrame:
@@ -155,6 +155,15 @@ def validate_book_files(spark: SparkSession, folder: str) -> DataFrame:
     return corpus_ops.validate_book_files(t.book_files, t.book_catalog)
 
 
+def write_validated(spark: SparkSession, folder: str, out: str) -> None:
+    """Write every checked delivery with its faults to ``out/checked`` and
+    the quarantined ones to ``out/quarantine`` (both Parquet, replaced).
+    The check runs once; both tables are written from its stored result."""
+    checked = cut_lineage(validate_book_files(spark, folder))
+    checked.write.mode("overwrite").parquet(f"{out}/checked")
+    checked.filter("quarantined").write.mode("overwrite").parquet(f"{out}/quarantine")
+
+
 def removal_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Removal notices checked against the deliveries."""
     t = Library(spark, folder).tables
@@ -162,6 +171,7 @@ def removal_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corpus_version_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every version of every path with its validity interval."""
+    """Every version of every path with its validity interval. The form kept
+    up to date by reruns is ``plans.maintained.VersionHistoryTable``."""
     t = Library(spark, folder).tables
     return corpus_ops.corpus_version_history(t.book_files, t.file_removals)
