@@ -36,6 +36,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", checkpoints)
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="tomeworks-warehouse-"))
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )

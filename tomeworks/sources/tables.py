@@ -117,3 +117,20 @@ class BookTables:
         if name in SCHEMAS:
             return read_table(self.spark, self.folder, name)
         raise AttributeError(name)
+
+
+def save_bucketed_deliveries(book_files: DataFrame, table: str, buckets: int) -> DataFrame:
+    """Store the delivery log as a catalog table bucketed and sorted by
+    ``file_path`` and return it.
+
+    Read back through the catalog, the corpus merge (a window per path)
+    and every per-document aggregation after it find their input already
+    clustered by path, so the text is never shuffled. ``buckets`` should be
+    sized so one bucket of text fits a task comfortably."""
+    (
+        book_files.write.mode("overwrite")
+        .bucketBy(buckets, "file_path")
+        .sortBy("file_path")
+        .saveAsTable(table)
+    )
+    return book_files.sparkSession.table(table)
