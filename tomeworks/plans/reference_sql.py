@@ -28,6 +28,7 @@ where r.rn = 1 and (rem.last_removed is null or rem.last_removed < r.landed_at)
 """
 
 _LOWER = r"lower(regexp_replace(replace(text, 'İ', 'i̇'), '(\pL)Σ(\PL|$)', '\1ς\2', 'g'))"
+_LINE_BREAK = r"'\r\n|[\n\r\x0B\f\x1C-\x1E\x{85}\x{2028}\x{2029}]'"
 _SPACE_SEP = r"'[ \n\r\x0B\f\x1C-\x1E\x{85}\x{2028}\x{2029}]+'"
 _WS = r"'[\t-\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+'"
 
@@ -207,6 +208,187 @@ VOCABULARY_RANKING = f"""{_WITH_SPACE},
 counts as (select token as term, count(*) as cnt from stoks group by 1)
 select row_number() over (order by cnt desc, term) as rank, term, cnt from counts"""
 
+
+def _lower_of(col: str) -> str:
+    return _LOWER.replace("text", col)
+
+
+# Word-count tokens with positions.
+SPACE_TOKENS = f"""with {_corpus_cte()},
+t as (select doc_id, list_filter(regexp_split_to_array({_LOWER}, {_SPACE_SEP}), lambda x: x <> '') as toks from corpus)
+select doc_id, unnest(generate_series(0, len(toks) - 1)) as pos, unnest(toks) as token from t where len(toks) > 0"""
+
+# Keyword-job tokens with positions.
+WHITESPACE_TOKENS = f"""with {_corpus_cte()},
+t as (select doc_id, list_filter(regexp_split_to_array({_LOWER}, {_WS}), lambda x: x <> '') as toks from corpus)
+select doc_id, unnest(generate_series(0, len(toks) - 1)) as pos, unnest(toks) as token from t where len(toks) > 0"""
+
+# Both strip rules for every distinct token of either tokenizer.
+TOKEN_STRIP_FORMS = f"""with {_corpus_cte()}, {_SPACE_TOKENS_CTE}, {_WS_TOKENS_CTE},
+toks as (select token from stoks union select token from wtoks),
+s1 as (select token, {_STRIP_TRAILING} as s1 from toks, (select raw_text from punct_sets where set_name = 'classic') p)
+select token, {_STRIP_TWO_OF} as strip_two, {_STRIP_ONE} as strip_one
+from s1, (select raw_text from punct_sets where set_name = 'classic') p"""
+
+# Postings per term in doc_id order.
+INVERTED_INDEX = f"""{_WITH_TF}
+select term, count(*) as df, list({{'doc_id': doc_id, 'tf': tf}} order by doc_id) as postings from tf group by term"""
+
+# Terms in at least half of all documents and whether en-core lists them.
+STOPWORD_CANDIDATES = f"""{_WITH_TF}, dfs as (select term, count(*) as df from tf group by 1)
+select term, df, df / {_N_DOCS} as doc_share,
+       term in (select raw_line from stop_words where list_name = 'en-core') as in_list
+from dfs where 2 * df >= {_N_DOCS}"""
+
+_MONTH = "cast(date_trunc('month', timezone('UTC', modified_at)) as date)"
+
+# Token counts and shares per UTC month of modification.
+TERM_MONTHLY_TREND = f"""with {_corpus_cte()},
+t as (select {_MONTH} as month, unnest(regexp_split_to_array({_LOWER}, {_SPACE_SEP})) as term from corpus),
+c as (select month, term, count(*) as cnt from t where term <> '' group by 1, 2)
+select month, term, cnt, cnt / sum(cnt) over (partition by month) as share from c"""
+
+# Vocabulary growth month by month.
+VOCABULARY_GROWTH_BY_MONTH = f"""with {_corpus_cte()},
+d as (select {_MONTH} as month, text from corpus),
+t as (select month, unnest(regexp_split_to_array({_LOWER}, {_SPACE_SEP})) as term from d),
+first_seen as (select term, min(month) as month from t where term <> '' group by 1),
+months as (select cast(unnest(generate_series(cast(min(month) as timestamp), cast(max(month) as timestamp), interval 1 month)) as date) as month from d),
+nd as (select month, count(*) as n from d group by 1),
+nt as (select month, count(*) as n from first_seen group by 1)
+select m.month,
+       cast(sum(coalesce(nd.n, 0)) over (order by m.month) as bigint) as n_docs,
+       cast(sum(coalesce(nt.n, 0)) over (order by m.month) as bigint) as n_terms,
+       cast(coalesce(nt.n, 0) as bigint) as new_terms
+from months m left join nd using (month) left join nt using (month)"""
+
+# Per-document size measures.
+DOCUMENT_LENGTH_PROFILE = f"""with {_corpus_cte()}, {_SPACE_TOKENS_CTE}, {_WS_TOKENS_CTE}, {_TF_CTE},
+ns as (select doc_id, count(*) as n from stoks group by 1),
+nw as (select doc_id, count(*) as n from wtoks group by 1),
+nt as (select doc_id, count(*) as n from tf group by 1)
+select c.doc_id, length(c.text) as n_chars,
+       1 + len(regexp_extract_all(c.text, {_LINE_BREAK})) as n_lines,
+       coalesce(ns.n, 0) as n_space_tokens, coalesce(nw.n, 0) as n_ws_tokens, coalesce(nt.n, 0) as n_terms
+from corpus c left join ns using (doc_id) left join nw using (doc_id) left join nt using (doc_id)"""
+
+_UNIT_KEYWORDS = """{with_tf_unit},
+dfs as (select term, count(*) as df from utf group by 1),
+n as (select count(distinct unit) as n from utf),
+scored as (select unit, term, tf, round(tf * ln((select n from n) / df), 6) as score from utf join dfs using (term)),
+ranked as (select *, row_number() over (partition by unit order by score desc, term) as rank from scored {positive})
+select unit as {key}, cast(rank as integer) as rank, term, tf, score from ranked where rank <= {k}"""
+
+
+def _unit_tf(key: str) -> str:
+    return (
+        f"with {_corpus_cte()}, ws_toks as (select {key} as unit, unnest(regexp_split_to_array({_LOWER}, {_WS})) as token "
+        f"from corpus where {key} is not null), wtoks as (select unit, token from ws_toks where token <> ''), "
+        f"terms as (select unit, {_STRIP_ONE} as term from wtoks, (select raw_text from punct_sets where set_name = 'classic') p), "
+        "utf as (select unit, term, count(*) as tf from terms group by 1, 2)"
+    )
+
+
+# TF-IDF keywords per book.
+BOOK_TFIDF_KEYWORDS = _UNIT_KEYWORDS.format(with_tf_unit=_unit_tf("book_id"), positive="", key="book_id", k=5)
+
+# Distinctive terms per shelf (positive scores only).
+SHELF_DISTINCTIVE_TERMS = _UNIT_KEYWORDS.format(
+    with_tf_unit=_unit_tf("shelf_id"), positive="where score > 0", key="shelf_id", k=10
+)
+
+# Per-language top 20 content words after the language's core stop list.
+LANGUAGE_TOP_CONTENT_WORDS = f"""with {_corpus_cte()},
+t as (select b.lang, unnest(regexp_split_to_array({_LOWER}, {_SPACE_SEP})) as term
+      from corpus c join book_catalog b on b.book_id = c.book_id where b.lang is not null),
+counts as (select lang, term, count(*) as cnt from t where term <> ''
+           and not exists (select 1 from stop_words w where w.list_name = t.lang || '-core' and w.raw_line = t.term)
+           group by 1, 2),
+ranked as (select *, row_number() over (partition by lang order by cnt desc, term) as rank from counts)
+select lang, cast(rank as integer) as rank, term, cnt from ranked where rank <= 20"""
+
+_LOOKUP_TERMS_CTE = (
+    "lt_toks as (select lookup_id, unnest(regexp_split_to_array("
+    + _lower_of("query_text")
+    + ", "
+    + _WS
+    + ")) as token from term_lookups), "
+    "lterms as (select distinct lookup_id, " + _STRIP_ONE + " as term from lt_toks, "
+    "(select raw_text from punct_sets where set_name = 'classic') p where token <> '')"
+)
+
+# Distinct normalised terms of each search request.
+LOOKUP_TERMS = f"with {_LOOKUP_TERMS_CTE} select lookup_id, term from lterms"
+
+_SEARCH = (
+    f"{_WITH_TF}, {_LOOKUP_TERMS_CTE}, "
+    "scope as (select l.lookup_id, l.shelf_id, t.term from lterms t join term_lookups l using (lookup_id)), "
+    "hits as (select s.lookup_id, s.term, tf.doc_id, tf.tf from scope s join tf using (term) "
+    "join corpus c on c.doc_id = tf.doc_id where s.shelf_id is null or c.shelf_id = s.shelf_id)"
+)
+
+# Documents in scope holding each lookup term.
+LOOKUP_POSTINGS = f"{_SEARCH} select lookup_id, term, doc_id, tf from hits"
+
+# Boolean AND search.
+ALL_TERMS_LOOKUP = f"""{_SEARCH},
+need as (select lookup_id, count(*) as n from lterms group by 1)
+select h.lookup_id, h.doc_id, cast(sum(h.tf) as bigint) as matched_tf from hits h join need using (lookup_id)
+group by h.lookup_id, h.doc_id, need.n having count(*) = need.n"""
+
+# Top 10 documents per lookup by summed TF-IDF.
+RANKED_LOOKUP_RESULTS = f"""{_SEARCH}, dfs as (select term, count(*) as df from tf group by 1),
+summed as (select lookup_id, doc_id, round(sum(tf * ln({_N_DOCS} / df)), 6) as score from hits join dfs using (term) group by 1, 2),
+ranked as (select *, row_number() over (partition by lookup_id order by score desc, doc_id) as rank from summed)
+select lookup_id, cast(rank as integer) as rank, doc_id, score from ranked where rank <= 10"""
+
+# Lookups that cannot be answered.
+UNANSWERED_LOOKUPS = f"""{_SEARCH}
+select lookup_id, 'no_terms' as reason from term_lookups where lookup_id not in (select lookup_id from lterms)
+union all
+select distinct lookup_id, 'no_match' from lterms where lookup_id not in (select lookup_id from hits)"""
+
+# Most requested terms.
+POPULAR_LOOKUP_TERMS = f"""with {_LOOKUP_TERMS_CTE},
+p as (select t.term, count(*) as n_lookups, count(distinct cast(timezone('UTC', l.asked_at) as date)) as n_days
+      from lterms t join term_lookups l using (lookup_id) group by 1)
+select term, n_lookups, n_days, row_number() over (order by n_lookups desc, term) as rank from p"""
+
+_KEYWORDS_CTE = (
+    "dfs as (select term, count(*) as df from tf group by 1), "
+    f"scored as (select doc_id, term, tf, round(tf * ln({_N_DOCS} / df), 6) as score from tf join dfs using (term)), "
+    "kw as (select * from (select *, row_number() over (partition by doc_id order by score desc, term) as rank from scored) where rank <= 5)"
+)
+
+# Documents choosing each keyword.
+KEYWORD_POSTINGS = f"""{_WITH_TF}, {_KEYWORDS_CTE}
+select term, count(distinct doc_id) as n_docs, list(distinct doc_id order by doc_id) as doc_ids from kw group by term"""
+
+# Keyword pairs chosen together by two or more documents.
+KEYWORD_COOCCURRENCE = f"""{_WITH_TF}, {_KEYWORDS_CTE}
+select a.term as term_a, b.term as term_b, count(*) as n_docs
+from kw a join kw b on a.doc_id = b.doc_id and a.term < b.term group by 1, 2 having count(*) >= 2"""
+
+# Zero-filled keyword ranking.
+ZERO_FILLED_TFIDF_KEYWORDS = f"""{_WITH_TF}, dfs as (select term, count(*) as df from tf group by 1),
+scored as (select doc_id, term, tf, round(tf * ln({_N_DOCS} / df), 6) as score from tf join dfs using (term)),
+docs as (select distinct doc_id from tf),
+pad as (select d.doc_id, v.term, 0 as tf, 0.0 as score from docs d, (select term from dfs order by term limit 5) v
+        where not exists (select 1 from tf where tf.doc_id = d.doc_id and tf.term = v.term)),
+allrows as (select * from scored union all select * from pad),
+ranked as (select *, row_number() over (partition by doc_id order by score desc, term) as rank from allrows)
+select doc_id, cast(rank as integer) as rank, term, tf, score from ranked where rank <= 5"""
+
+# The zero-filled lists flattened: first position and last score per term.
+FLAT_TFIDF_KEYWORDS = f"""with z as ({ZERO_FILLED_TFIDF_KEYWORDS}),
+seq as (select term, score, row_number() over (order by doc_id, rank) - 1 as pos from z)
+select term, min(pos) as first_pos, arg_max(score, pos) as score from seq group by term"""
+
+# Job C's written form.
+TOP_STRIPPED_WORDS_COLLAPSED = f"""with s as ({TOP_STRIPPED_WORDS})
+select term, min(rank) as pos, arg_max(cnt, rank) as cnt from s group by term"""
+
+
 BY_QUERY = {
     "current_corpus": CURRENT_CORPUS,
     "vocabulary_counts": VOCABULARY_COUNTS,
@@ -231,4 +413,26 @@ BY_QUERY = {
     "shelf_top_content_words": SHELF_TOP_CONTENT_WORDS,
     "corpus_summary": CORPUS_SUMMARY,
     "document_numbering": DOCUMENT_NUMBERING,
+    "space_tokens": SPACE_TOKENS,
+    "whitespace_tokens": WHITESPACE_TOKENS,
+    "token_strip_forms": TOKEN_STRIP_FORMS,
+    "inverted_index": INVERTED_INDEX,
+    "stopword_candidates": STOPWORD_CANDIDATES,
+    "term_monthly_trend": TERM_MONTHLY_TREND,
+    "vocabulary_growth_by_month": VOCABULARY_GROWTH_BY_MONTH,
+    "book_tfidf_keywords": BOOK_TFIDF_KEYWORDS,
+    "shelf_distinctive_terms": SHELF_DISTINCTIVE_TERMS,
+    "language_top_content_words": LANGUAGE_TOP_CONTENT_WORDS,
+    "lookup_terms": LOOKUP_TERMS,
+    "lookup_postings": LOOKUP_POSTINGS,
+    "all_terms_lookup": ALL_TERMS_LOOKUP,
+    "ranked_lookup_results": RANKED_LOOKUP_RESULTS,
+    "unanswered_lookups": UNANSWERED_LOOKUPS,
+    "popular_lookup_terms": POPULAR_LOOKUP_TERMS,
+    "keyword_postings": KEYWORD_POSTINGS,
+    "keyword_cooccurrence": KEYWORD_COOCCURRENCE,
+    "zero_filled_tfidf_keywords": ZERO_FILLED_TFIDF_KEYWORDS,
+    "flat_tfidf_keywords": FLAT_TFIDF_KEYWORDS,
+    "top_stripped_words_collapsed": TOP_STRIPPED_WORDS_COLLAPSED,
+    "document_length_profile": DOCUMENT_LENGTH_PROFILE,
 }
