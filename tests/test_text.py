@@ -8,7 +8,7 @@ from tomeworks.operators import counts, tokens
 
 from conftest import make_corpus
 
-# The punctuation characters of the reference corpus's list-like file.
+# The characters of a list-like punctuation file: brackets, quotes and commas count too.
 PUNCT = '.,:;\'!?"[]'
 
 
