@@ -10,8 +10,8 @@ removal the maximum removal time. Each micro-batch's updated paths go to a
 * the corpus change log (upserted or deleted documents),
 * word-count deltas (+ for the new version's tokens, - for the withdrawn
   version's), so replaced and removed texts leave the counts, and
-* the term frequencies of changed documents, from which TF-IDF keywords are
-  refreshed.
+* the term frequencies of changed documents, and the TF-IDF keyword lists
+  of the documents whose lists changed.
 
 Progress is kept in the streaming checkpoint, and every write is keyed by
 the batch id, so a stop and restart resumes without losing or repeating
@@ -31,6 +31,8 @@ from tomeworks.operators.tokens import keyword_terms
 from tomeworks.sources.tables import BOOK_FILES, FILE_REMOVALS
 from tomeworks.streaming.changelog import ChangeLog
 
+_KEYWORDS_SCHEMA = "doc_id string, keywords array<struct<rank:int,term:string,tf:bigint,score:double>>"
+
 CORPUS_SCHEMA = (
     "doc_id string, book_id bigint, shelf_id bigint, text string, "
     "modified_at timestamp, landed_at timestamp"
@@ -110,6 +112,7 @@ class CorpusStream:
         self.corpus_log = ChangeLog(spark, f"{self.target}/corpus", ["doc_id"])
         self.count_log = ChangeLog(spark, f"{self.target}/word_counts", ["term"])
         self.tf_log = ChangeLog(spark, f"{self.target}/tf", ["doc_id"])
+        self.keyword_log = ChangeLog(spark, f"{self.target}/keywords", ["doc_id"])
 
     def _apply(self, states: DataFrame, batch_id: int) -> None:
         changes = _corpus_changes(states).persist()
@@ -135,10 +138,27 @@ class CorpusStream:
                 )
                 rows = changes.select("doc_id", "deleted").join(nested, "doc_id", "left")
                 self.tf_log.write(rows, batch_id)
+                self._refresh_keywords(batch_id)
             self.corpus_log.write(changes, batch_id)
         finally:
             changes.unpersist()
 
+    def _refresh_keywords(self, batch_id: int, k: int = 5) -> None:
+        """Store the keyword lists that changed in this batch.
+
+        N and document frequencies move with every batch, so all scores are
+        recomputed from the stored term frequencies; only documents whose
+        list differs from the stored one, and deletions of documents that
+        no longer have terms, are written."""
+        tf = self.term_frequencies(before=batch_id + 1)
+        fresh = tfidf.top_keywords(tf, k, n_docs=tfidf.n_units(tf)).groupBy("doc_id").agg(
+            F.array_sort(F.collect_list(F.struct("rank", "term", "tf", "score"))).alias("keywords")
+        )
+        stored = self.keyword_log.current(before=batch_id, schema=_KEYWORDS_SCHEMA)
+        changed = fresh.join(stored, ["doc_id", "keywords"], "left_anti").withColumn("deleted", F.lit(False))
+        gone = stored.join(fresh.select("doc_id"), "doc_id", "left_anti").withColumn("deleted", F.lit(True))
+        self.keyword_log.write(changed.unionByName(gone), batch_id)
+
     def run(self, deliveries: DataFrame, removals: DataFrame) -> None:
         """Consume everything available on both streams, then stop."""
         query = (
@@ -161,15 +181,17 @@ class CorpusStream:
         sums = rows.groupBy("term").agg(F.sum("delta").cast("bigint").alias("cnt"))
         return sums.filter(F.col("cnt") > 0)
 
-    def term_frequencies(self) -> DataFrame:
-        nested = self.tf_log.current(schema="doc_id string, terms array<struct<term:string,tf:bigint>>")
+    def term_frequencies(self, before: int | None = None) -> DataFrame:
+        nested = self.tf_log.current(before=before, schema="doc_id string, terms array<struct<term:string,tf:bigint>>")
         return nested.select("doc_id", F.explode("terms").alias("t")).select("doc_id", "t.term", "t.tf")
 
-    def keywords(self, k: int = 5) -> DataFrame:
-        """TF-IDF keywords of the current corpus, from the stored term
-        frequencies (with the current N and document frequencies)."""
-        tf = self.term_frequencies()
-        return tfidf.top_keywords(tf, k, n_docs=tfidf.n_units(tf))
+    def keywords(self) -> DataFrame:
+        """The maintained TF-IDF keyword table (doc_id, rank, term, tf,
+        score), as refreshed after the last batch."""
+        nested = self.keyword_log.current(schema=_KEYWORDS_SCHEMA)
+        return nested.select("doc_id", F.explode("keywords").alias("k")).select(
+            "doc_id", "k.rank", "k.term", "k.tf", "k.score"
+        )
 
 
 def daily_word_counts_stream(
