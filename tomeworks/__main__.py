@@ -47,7 +47,11 @@ def named_queries() -> dict:
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params[:2] == ["spark", "folder"] and not name.startswith("_"):
+            if (
+                fn.__module__ == module.__name__
+                and params[:2] == ["spark", "folder"]
+                and not name.startswith(("_", "write_"))
+            ):
                 found[name] = fn
     found.pop("classify_books", None)
     return found
@@ -86,6 +90,9 @@ def main(argv: list[str] | None = None) -> None:
             kwargs[param] = value
 
     spark = SparkSession.builder.appName(f"tomeworks {args.query}").getOrCreate()
+    if args.query == "validate_book_files":
+        profiles.write_validated(spark, args.tables, args.out)
+        return
     _write(fn(spark, args.tables, **kwargs), args)
 
 
