@@ -389,6 +389,101 @@ TOP_STRIPPED_WORDS_COLLAPSED = f"""with s as ({TOP_STRIPPED_WORDS})
 select term, min(rank) as pos, arg_max(cnt, rank) as cnt from s group by term"""
 
 
+
+_HIDDEN = "regexp_matches(regexp_extract(file_path, '[^/]*$'), '^[_.]')"
+_PRINT = "concat_ws(':', sha256(content), cast(length(content) as varchar))"
+_VERSION_ORDER = (
+    f"modified_at, landed_at, {_PRINT}, book_id nulls first, shelf_id nulls first, byte_size nulls first"
+)
+
+# Version history with validity intervals.
+CORPUS_VERSION_HISTORY = f"""
+with v as (select distinct file_path, book_id, shelf_id, content, byte_size, modified_at, landed_at, delivery from book_files),
+o as (select *, row_number() over w as version_no, lead(landed_at) over w as nxt from v
+      window w as (partition by file_path order by {_VERSION_ORDER})),
+r as (select distinct file_path, removed_at from file_removals),
+f as (select o.file_path, o.version_no, min(r.removed_at) as rem from o join r
+      on o.file_path = r.file_path and r.removed_at >= o.landed_at group by 1, 2)
+select o.file_path, cast(o.version_no as integer) as version_no, o.modified_at, o.landed_at as valid_from,
+       case when f.rem is not null and (o.nxt is null or f.rem < o.nxt) then f.rem else o.nxt end as valid_to,
+       coalesce(f.rem is not null and (o.nxt is null or f.rem < o.nxt), false) as removed
+from o left join f using (file_path, version_no)"""
+
+# Every distinct delivery with its faults.
+VALIDATE_BOOK_FILES = f"""
+with g as (select file_path, book_id, shelf_id, content, byte_size, modified_at, landed_at, delivery, count(*) as copies
+           from book_files group by all),
+c as (select g.*, exists (select 1 from book_files o where o.file_path = g.file_path
+        and (o.modified_at > g.modified_at or (o.modified_at = g.modified_at and o.landed_at > g.landed_at))) as newer from g)
+select file_path, modified_at, landed_at, copies,
+  list_sort(list_filter([
+    case when content is null then 'null_content' end,
+    case when content = '' then 'empty_content' end,
+    case when byte_size is not null and content is not null and byte_size <> strlen(content) then 'size_mismatch' end,
+    case when byte_size is null then 'size_unknown' end,
+    case when {_HIDDEN} then 'hidden_name' end,
+    case when contains(content, '�') then 'replacement_char' end,
+    case when book_id is null or book_id not in (select book_id from book_catalog) then 'unknown_book' end,
+    case when copies > 1 then 'repeated' end,
+    case when newer then 'superseded' end], lambda x: x is not null)) as faults,
+  content is null or coalesce(byte_size is not null and byte_size <> strlen(content), false) as quarantined
+from c"""
+
+# Punctuation sets as raw characters.
+LOAD_PUNCTUATION_SETS = """
+select distinct set_name, unnest(string_split(raw_text, '')) as ch from punct_sets"""
+
+# Shared vocabulary of every pair of shelves with terms.
+SHELF_VOCABULARY_OVERLAP = f"""{_WITH_TF},
+v as (select distinct c.shelf_id, t.term from terms t join corpus c using (doc_id) where c.shelf_id is not null),
+sizes as (select shelf_id, count(*) as n from v group by 1),
+sh as (select a.shelf_id as sa, b.shelf_id as sb, count(*) as shared from v a join v b
+       on a.term = b.term and a.shelf_id < b.shelf_id group by 1, 2)
+select s1.shelf_id as shelf_a, s2.shelf_id as shelf_b, coalesce(sh.shared, 0) as shared,
+       coalesce(sh.shared, 0) / (s1.n + s2.n - coalesce(sh.shared, 0)) as jaccard
+from sizes s1 join sizes s2 on s1.shelf_id < s2.shelf_id
+left join sh on sh.sa = s1.shelf_id and sh.sb = s2.shelf_id"""
+
+# Token counts per UTC day of modification over every distinct readable delivery.
+STREAM_DAILY_WORD_COUNTS = f"""
+with d as (select distinct file_path, book_id, shelf_id, content, byte_size, modified_at, landed_at, delivery
+           from book_files where content is not null and not {_HIDDEN}),
+t as (select cast(timezone('UTC', modified_at) as date) as day,
+             unnest(regexp_split_to_array({_lower_of("content")}, {_SPACE_SEP})) as term from d)
+select day, term, count(*) as cnt from t where term <> '' group by 1, 2"""
+
+# First landing time and path of every keyword term.
+STREAM_NEW_TERMS = f"""
+with d as (select file_path, landed_at, content from book_files where content is not null and not {_HIDDEN}),
+w as (select file_path, landed_at, unnest(regexp_split_to_array({_lower_of("content")}, {_WS})) as token from d),
+t as (select file_path, landed_at, {_STRIP_ONE} as term from w,
+      (select raw_text from punct_sets where set_name = 'classic') p where token <> ''),
+m as (select term, min(landed_at) as first_landed_at from t group by 1)
+select m.term, m.first_landed_at, min(t.file_path) as first_path
+from m join t on t.term = m.term and t.landed_at = m.first_landed_at group by 1, 2"""
+
+# The folder round trip returns the corpus's ids and texts.
+READ_CORPUS_FOLDER = f"with {_corpus_cte()} select doc_id, text from corpus"
+
+
+
+# Document pairs whose term sets have Jaccard >= 0.8 (integer comparison).
+NEAR_DUPLICATE_DOCUMENTS = f"""{_WITH_TF},
+sizes as (select doc_id, count(*) as n from tf group by 1),
+inter as (select a.doc_id as doc_a, b.doc_id as doc_b, count(*) as i from tf a join tf b
+          on a.term = b.term and a.doc_id < b.doc_id group by 1, 2)
+select doc_a, doc_b, i / (sa.n + sb.n - i) as jaccard
+from inter join sizes sa on sa.doc_id = doc_a join sizes sb on sb.doc_id = doc_b
+where 5 * i >= 4 * (sa.n + sb.n - i)"""
+
+# Clusters of documents connected through near-duplicate pairs.
+DUPLICATE_CLUSTERS = f"""with recursive pairs as ({NEAR_DUPLICATE_DOCUMENTS}),
+edges as (select doc_a as a, doc_b as b from pairs union select doc_b, doc_a from pairs),
+reach(node, label) as (select a, a from edges union select e.b, r.label from reach r join edges e on e.a = r.node),
+lab as (select node, min(label) as cluster_id from reach group by 1)
+select node as doc_id, cluster_id, count(*) over (partition by cluster_id) as cluster_size from lab"""
+
+
 BY_QUERY = {
     "current_corpus": CURRENT_CORPUS,
     "vocabulary_counts": VOCABULARY_COUNTS,
@@ -435,4 +530,22 @@ BY_QUERY = {
     "flat_tfidf_keywords": FLAT_TFIDF_KEYWORDS,
     "top_stripped_words_collapsed": TOP_STRIPPED_WORDS_COLLAPSED,
     "document_length_profile": DOCUMENT_LENGTH_PROFILE,
+    "corpus_version_history": CORPUS_VERSION_HISTORY,
+    "validate_book_files": VALIDATE_BOOK_FILES,
+    "load_punctuation_sets": LOAD_PUNCTUATION_SETS,
+    "shelf_vocabulary_overlap": SHELF_VOCABULARY_OVERLAP,
+    "near_duplicate_documents": NEAR_DUPLICATE_DOCUMENTS,
+    "duplicate_clusters": DUPLICATE_CLUSTERS,
+}
+
+# Queries whose final result equals a batch statement above: streams once
+# consumed, the incremental store after its last run, the folder round trip.
+SAME_AS_BATCH = {
+    "stream_current_corpus": CURRENT_CORPUS,
+    "stream_word_counts": VOCABULARY_COUNTS,
+    "stream_tfidf_keywords": TOP_TFIDF_KEYWORDS,
+    "stream_daily_word_counts": STREAM_DAILY_WORD_COUNTS,
+    "stream_new_terms": STREAM_NEW_TERMS,
+    "incremental_tfidf_refresh": TFIDF_SCORES,
+    "read_corpus_folder": READ_CORPUS_FOLDER,
 }
