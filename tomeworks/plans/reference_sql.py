@@ -484,6 +484,37 @@ lab as (select node, min(label) as cluster_id from reach group by 1)
 select node as doc_id, cluster_id, count(*) over (partition by cluster_id) as cluster_size from lab"""
 
 
+
+# Every lookup answered on the corpus rebuilt from the rows known at its time.
+LOOKUP_ANSWERS_AS_OF = f"""with {_LOOKUP_TERMS_CTE},
+lk as (select lookup_id, asked_at, shelf_id from term_lookups),
+seen as (select l.lookup_id, b.file_path, b.book_id, b.shelf_id, b.content, b.landed_at,
+           row_number() over (partition by l.lookup_id, b.file_path
+             order by b.modified_at desc, b.landed_at desc, concat_ws(':', sha256(b.content), cast(length(b.content) as varchar)) desc,
+                      b.book_id desc nulls last, b.shelf_id desc nulls last) as rn
+         from lk l join book_files b on b.landed_at <= l.asked_at
+         where not regexp_matches(regexp_extract(b.file_path, '[^/]*$'), '^[_.]')),
+cur as (select s.* from seen s join lk using (lookup_id)
+        where s.rn = 1 and s.content is not null and s.content <> ''
+          and not exists (select 1 from file_removals r where r.file_path = s.file_path
+                          and r.removed_at >= s.landed_at and r.removed_at <= lk.asked_at)),
+ws as (select lookup_id, file_path as doc_id, shelf_id, unnest(regexp_split_to_array({_lower_of("content")}, {_WS})) as token from cur),
+terms as (select lookup_id, doc_id, shelf_id, {_STRIP_ONE} as term from ws,
+          (select raw_text from punct_sets where set_name = 'classic') p where token <> ''),
+tf as (select lookup_id, doc_id, shelf_id, term, count(*) as tf from terms group by 1, 2, 3, 4),
+n as (select lookup_id, count(distinct doc_id) as n from tf group by 1),
+dfs as (select lookup_id, term, count(*) as df from tf group by 1, 2),
+hits as (select t.lookup_id, tf.doc_id, tf.tf * ln(n.n / dfs.df) as s
+         from lterms t join lk using (lookup_id)
+         join tf on tf.lookup_id = t.lookup_id and tf.term = t.term
+         join dfs on dfs.lookup_id = t.lookup_id and dfs.term = t.term
+         join n on n.lookup_id = t.lookup_id
+         where lk.shelf_id is null or tf.shelf_id = lk.shelf_id),
+summed as (select lookup_id, doc_id, round(sum(s), 6) as score from hits group by 1, 2),
+ranked as (select *, row_number() over (partition by lookup_id order by score desc, doc_id) as rank from summed)
+select lookup_id, cast(rank as integer) as rank, doc_id, score from ranked where rank <= 10"""
+
+
 BY_QUERY = {
     "current_corpus": CURRENT_CORPUS,
     "vocabulary_counts": VOCABULARY_COUNTS,
@@ -536,6 +567,7 @@ BY_QUERY = {
     "shelf_vocabulary_overlap": SHELF_VOCABULARY_OVERLAP,
     "near_duplicate_documents": NEAR_DUPLICATE_DOCUMENTS,
     "duplicate_clusters": DUPLICATE_CLUSTERS,
+    "lookup_answers_as_of": LOOKUP_ANSWERS_AS_OF,
 }
 
 # Queries whose final result equals a batch statement above: streams once
@@ -548,4 +580,5 @@ SAME_AS_BATCH = {
     "stream_new_terms": STREAM_NEW_TERMS,
     "incremental_tfidf_refresh": TFIDF_SCORES,
     "read_corpus_folder": READ_CORPUS_FOLDER,
+    "stream_lookup_answers": LOOKUP_ANSWERS_AS_OF,
 }
