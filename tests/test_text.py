@@ -12,7 +12,7 @@ from conftest import make_corpus
 PUNCT = '.,:;\'!?"[]'
 
 
-def P_():
+def punct():
     return F.lit(PUNCT)
 
 
@@ -82,7 +82,7 @@ STRIP_CASES = [
 @pytest.mark.parametrize("token,two,one_edge", STRIP_CASES)
 def test_f2_strip_rules(spark, token, two, one_edge):
     row = spark.createDataFrame([(token,)], "t string").select(
-        X.strip_two_edges("t", P_()).alias("two"), X.strip_one_edge("t", P_()).alias("one")
+        X.strip_two_edges("t", punct()).alias("two"), X.strip_one_edge("t", punct()).alias("one")
     ).first()
     assert (row.two, row.one) == (two, one_edge)
 

@@ -13,13 +13,13 @@ from conftest import make_corpus
 PUNCT = '.,:;\'!?"[]'
 
 
-def P_():
+def punct():
     return F.lit(PUNCT)
 
 
 def tf_of(spark, texts):
     docs = make_corpus(spark, texts)
-    return docs, tfidf.term_freq(tokens.keyword_terms(docs, P_()))
+    return docs, tfidf.term_freq(tokens.keyword_terms(docs, punct()))
 
 
 def n_of(docs):
