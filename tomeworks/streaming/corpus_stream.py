@@ -100,9 +100,9 @@ class CorpusStream:
     frequencies from the delivery and removal streams.
 
     ``punct`` (the raw text of a punctuation set, as a column) enables the
-    term-frequency table that keywords are computed from. Tables live
-    under ``target``: ``corpus``, ``word_counts`` and ``tf``
-    change logs. ``checkpoint`` holds the streaming progress and state."""
+    term-frequency and keyword tables. Tables live under ``target`` as
+    change logs: ``corpus``, ``word_counts``, ``tf`` and ``keywords``.
+    ``checkpoint`` holds the streaming progress and state."""
 
     def __init__(self, spark: SparkSession, target: str, checkpoint: str, punct: Column | None = None):
         self.spark = spark
