@@ -19,6 +19,7 @@ COLUMNS = {
     "document_frequencies": ["term", "df"],
     "corpus_size": ["n_docs", "max_df", "n_rows"],
     "inverted_index": ["term", "df", "postings"],
+    "posting_blocks": ["term", "block_no", "postings"],
     "document_numbering": ["doc_id", "doc_index"],
     "idf_table": ["term", "df", "idf"],
     "tfidf_scores": ["doc_id", "term", "tf", "score"],

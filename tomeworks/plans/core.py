@@ -65,6 +65,14 @@ def inverted_index(spark: SparkSession, folder: str, punct_set: str = DEFAULT_PU
     return tfidf.inverted_index(Library(spark, folder).tf(punct_set))
 
 
+def posting_blocks(
+    spark: SparkSession, folder: str, block: int = 10_000, punct_set: str = DEFAULT_PUNCT_SET
+) -> DataFrame:
+    """The inverted index in rows of at most ``block`` postings per term, so
+    no row grows with the corpus. Columns: term, block_no, postings."""
+    return tfidf.posting_blocks(Library(spark, folder).tf(punct_set), block)
+
+
 def document_numbering(spark: SparkSession, folder: str) -> DataFrame:
     """A dense 0-based number for every current document, in doc_id order."""
     docs = Library(spark, folder).corpus.select("doc_id")

@@ -515,6 +515,14 @@ ranked as (select *, row_number() over (partition by lookup_id order by score de
 select lookup_id, cast(rank as integer) as rank, doc_id, score from ranked where rank <= 10"""
 
 
+
+# Postings in blocks of at most 10000 entries per term.
+POSTING_BLOCKS = f"""{_WITH_TF},
+numbered as (select term, doc_id, tf, row_number() over (partition by term order by doc_id) - 1 as i from tf)
+select term, i // 10000 as block_no, list({{'doc_id': doc_id, 'tf': tf}} order by doc_id) as postings
+from numbered group by 1, 2"""
+
+
 BY_QUERY = {
     "current_corpus": CURRENT_CORPUS,
     "vocabulary_counts": VOCABULARY_COUNTS,
@@ -568,6 +576,7 @@ BY_QUERY = {
     "near_duplicate_documents": NEAR_DUPLICATE_DOCUMENTS,
     "duplicate_clusters": DUPLICATE_CLUSTERS,
     "lookup_answers_as_of": LOOKUP_ANSWERS_AS_OF,
+    "posting_blocks": POSTING_BLOCKS,
 }
 
 # Queries whose final result equals a batch statement above: streams once
