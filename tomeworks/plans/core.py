@@ -70,7 +70,7 @@ def posting_blocks(
 ) -> DataFrame:
     """The inverted index in rows of at most ``block`` postings per term, so
     no row grows with the corpus. Columns: term, block_no, postings."""
-    return tfidf.posting_blocks(Library(spark, folder).tf(punct_set), block)
+    return tfidf.posting_blocks(Library(spark, folder).shared_tf(punct_set), block)
 
 
 def document_numbering(spark: SparkSession, folder: str) -> DataFrame:
