@@ -57,3 +57,11 @@ def test_folder_corpus_jobs(scratch):
     assert done.returncode == 0, done.stderr[-2000:]
     rows = [json.loads(line) for name in os.listdir(out) if name.startswith("part-") for line in open(f"{out}/{name}")]
     assert {r["doc_id"]: r["term"] for r in rows} == {"b1.txt": "the", "b2.txt": "a", "b3.txt": "said"}
+
+
+def test_flat_keywords_object(sf0001, scratch):
+    out = f"{scratch}/flat"
+    done = run("flat_tfidf_keywords", "--tables", sf0001, "--out", out)
+    assert done.returncode == 0, done.stderr[-2000:]
+    obj = read_json_object(out)
+    assert obj and all(isinstance(v, float) and v >= 0 for v in obj.values())
