@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from tomeworks.session import cut_lineage
 
 
-def _lossy_counter(eps: float):
+def _lossy_counter(eps: float, weighted: bool):
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import pyarrow.compute as pc
 
@@ -30,10 +30,15 @@ def _lossy_counter(eps: float):
         n = 0
         for batch in batches:
             col = batch.column(0)
-            n += len(col)
-            vc = pc.value_counts(col)
-            for v, c in zip(vc.field("values").to_pylist(), vc.field("counts").to_pylist()):
+            if weighted:
+                table = pa.table({"v": col, "w": batch.column(1)}).group_by("v").aggregate([("w", "sum")])
+                values, counts = table.column("v").to_pylist(), table.column("w_sum").to_pylist()
+            else:
+                vc = pc.value_counts(col)
+                values, counts = vc.field("values").to_pylist(), vc.field("counts").to_pylist()
+            for v, c in zip(values, counts):
                 totals[v] = totals.get(v, 0) + c
+                n += c
         cut = math.floor(eps * n)
         keep = [(v, c) for v, c in totals.items() if c > cut and v is not None]
         items = [v for v, _ in keep] + [None]
@@ -45,15 +50,19 @@ def _lossy_counter(eps: float):
     return summarise
 
 
-def heavy_hitters(items: DataFrame, item: str, eps: float) -> DataFrame:
+def heavy_hitters(items: DataFrame, item: str, eps: float, weight: str | None = None) -> DataFrame:
     """Frequency estimates for the frequent values of column ``item``.
 
-    Columns: item, est (``s + D/2``), low (``s``), max_error (``D/2``).
-    Every value with true count above ``eps * N`` is present."""
+    With ``weight``, each row stands for that many occurrences (for example
+    per-document counts made on the JVM first, so fewer rows reach the
+    summary); ``N`` is then the total weight. Columns: item, est
+    (``s + D/2``), low (``s``), max_error (``D/2``). Every value with true
+    count above ``eps * N`` is present."""
     if not 0 < eps < 1:
         raise ValueError("eps must lie in (0, 1)")
     schema = T.StructType([T.StructField("item", T.StringType()), T.StructField("cnt", T.LongType())])
-    partial = items.select(F.col(item).cast("string")).mapInArrow(_lossy_counter(eps), schema)
+    cols = [F.col(item).cast("string")] + ([F.col(weight).cast("long")] if weight else [])
+    partial = items.select(*cols).mapInArrow(_lossy_counter(eps, weight is not None), schema)
     # The summary is small (at most 1/eps rows per partition); materialise it
     # once so the items are not counted again for the slack.
     partial = cut_lineage(partial)

@@ -21,7 +21,10 @@ def approx_top_words(spark: SparkSession, folder: str, k: int = 40, eps: float =
     """Estimated ``k`` most frequent word-count tokens. Counts are within
     ``eps/2`` of the token total; no exact count of every token is made."""
     toks = tokens.space_tokens(Library(spark, folder).corpus)
-    hh = sketches.heavy_hitters(toks, "token", eps)
+    # Per-document counts first: the corpus is partitioned by document, so
+    # this needs no shuffle and sends fewer rows to the summary.
+    per_doc = toks.groupBy("doc_id", "token").agg(F.count("*").alias("n"))
+    hh = sketches.heavy_hitters(per_doc, "token", eps, weight="n")
     best = hh.orderBy(F.desc("est"), F.asc("item")).limit(k)
     return best.select(F.col("item").alias("term"), F.round("est").cast("bigint").alias("est_cnt"))
 
