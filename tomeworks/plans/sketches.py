@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tomeworks.functions.text import has_whitespace_token, whitespace_token_array
+from tomeworks.functions.text import whitespace_token_array
 from tomeworks.operators import sketches, tokens
 from tomeworks.plans.context import DEFAULT_PUNCT_SET, Library
 
@@ -35,20 +35,16 @@ def approx_document_frequencies(
     """Estimated document frequencies of the terms in at least ``share`` of
     the documents, each within ``share/4`` of the document count.
 
-    The summary's slack is set from the number of documents and an upper
-    bound on the number of (document, term) rows (the whitespace tokens),
-    both read in one scan of the corpus."""
-    lib = Library(spark, folder)
-    sizes = lib.corpus.agg(
-        F.count_if(has_whitespace_token("text")).alias("n"),
-        F.sum(F.size(whitespace_token_array("text"))).alias("t"),
-    ).first()
-    n_docs, n_tokens = int(sizes["n"] or 0), int(sizes["t"] or 0)
-    schema = "term string, est_df bigint"
-    if n_docs == 0 or n_tokens == 0:
-        return spark.createDataFrame([], schema)
-    eps = min(share * n_docs / (2.0 * n_tokens), 0.5)
-    hh = sketches.heavy_hitters(lib.tf(punct_set), "term", eps)
+    The summary's slack is set from the number of documents and the number
+    of (document, term) rows, both read from the materialised term table,
+    so the corpus is merged and tokenized once."""
+    tf = Library(spark, folder).shared_tf(punct_set)
+    sizes = tf.agg(F.count_distinct("doc_id").alias("n"), F.count("*").alias("t")).first()
+    n_docs, n_rows = int(sizes["n"] or 0), int(sizes["t"] or 0)
+    if n_docs == 0:
+        return spark.createDataFrame([], "term string, est_df bigint")
+    eps = min(share * n_docs / (2.0 * n_rows), 0.5)
+    hh = sketches.heavy_hitters(tf, "term", eps)
     return hh.select(F.col("item").alias("term"), F.round("est").cast("bigint").alias("est_df"))
 
 
