@@ -1,8 +1,7 @@
-"""Session helpers: shared work folders and size-checked broadcasts."""
+"""Session helpers: the shared work folder and tables stored in it."""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,23 +11,15 @@ from pyspark.sql import functions as F
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and stored state.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder),
-    which on a cluster names storage every executor can reach. Raises when
-    neither is set, rather than falling back to a machine-local folder."""
-    found = spark.sparkContext.getCheckpointDir()
+    Taken from ``spark.checkpoint.dir``; a session without that setting uses a
+    folder under its warehouse, which every executor can reach as well."""
+    context = spark.sparkContext
+    found = context.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
-        if found:
-            spark.sparkContext.setCheckpointDir(found)
-    if not found and spark.sparkContext.master.startswith("local"):
-        # A single-machine session: its own disk is the shared storage.
-        found = tempfile.mkdtemp(prefix="tomeworks-")
-        spark.sparkContext.setCheckpointDir(found)
-        found = spark.sparkContext.getCheckpointDir() or found
-    if not found:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder shared by all executors"
-        )
+        found = found or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        context.setCheckpointDir(found)
+        found = context.getCheckpointDir() or found
     return found.rstrip("/")
 
 
@@ -37,14 +28,27 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system that Spark uses for ``path``, and the full path
+    on it, so that a path without a scheme means the same as in a Spark read."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = found.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system, system.makeQualified(found)
 
-    Small side tables (stop lists, punctuation sets, shelves) are fixed in
-    size, but the check keeps a surprise from shipping a large table to every
-    executor: beyond the bound the planner's own join choice stands."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``; none if it is missing."""
+    system, found = hadoop_path(spark, path)
+    if not system.exists(found):
+        return []
+    return sorted(s.getPath().getName() for s in system.listStatus(found) if s.isDirectory())
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` has finished: its success marker is
+    there. A folder left by a stopped write has none."""
+    system, found = hadoop_path(spark, f"{path}/_SUCCESS")
+    return system.exists(found)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -55,16 +59,35 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the shared folder and read
+    it back: smaller on disk than a checkpoint, and columns that a later step
+    does not need are not read. The folder goes when the application ends."""
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.option("compression", "zstd").parquet(path)
+    system, found = hadoop_path(spark, path)
+    system.deleteOnExit(found)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
+
+    Small side tables (stop lists, punctuation sets, shelves) are fixed in
+    size, but the check keeps a surprise from shipping a large table to every
+    executor: beyond the bound the planner's own join choice stands."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
 def arrow_filesystem(path: str):
     """An Arrow filesystem and in-filesystem path for a Hadoop-style path
-    (``file:/x``, ``file:///x``, ``s3://b/x``, ``hdfs://h/x`` or ``/x``)."""
+    (``file:/x``, ``s3a://b/x``, ``hdfs://h/x`` or a local ``/x``)."""
     from pyarrow import fs as pafs
 
     if path.startswith("file:"):
-        rest = path[len("file:"):]
-        while rest.startswith("//"):
-            rest = rest[1:]
-        return pafs.LocalFileSystem(), rest
+        return pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
     if "://" in path:
-        return pafs.FileSystem.from_uri(path)
+        return pafs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
     return pafs.LocalFileSystem(), path
