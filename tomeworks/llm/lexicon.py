@@ -89,7 +89,7 @@ class Lexicon:
     """A memory-mapped transducer."""
 
     def __init__(self, path: str):
-        data, at, parts = np.memmap(path, "<i8", "r"), 0, []
+        data, at, parts = np.asarray(np.memmap(path, "<i8", "r")), 0, []
         while at < len(data):
             parts.append(data[at + 1 : at + 1 + int(data[at])])
             at += 1 + int(data[at])

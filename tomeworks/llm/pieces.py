@@ -49,7 +49,8 @@ class Pieces:
         if len(self._known) + len(new) > REMEMBERED:
             self._known.clear()
             new = set().union(*cuts)
-        split = {cut: self._split(cut) for cut in new}
+        # Letters alone are one piece, with or without a blank before them.
+        split = {cut: [cut] if cut.removeprefix(" ").isalpha() else self._split(cut) for cut in new}
         pieces = list({piece for parts in split.values() for piece in parts})
         made = dict(zip(pieces, self._encode(pieces), strict=True))
         for cut, parts in split.items():

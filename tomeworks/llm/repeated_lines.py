@@ -100,9 +100,13 @@ def without_repeated_lines(docs: DataFrame, found: DataFrame) -> DataFrame:
     included, and n_chars to match. A document that loses all its lines is a copy
     of others and goes; one that had none stays, as do rows without a doc_id."""
 
+    name = "stay"
+    while name in docs.columns:
+        name += "_"
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, kept = batch.column("text").to_pylist(), batch.column("kept").to_pylist()
+            texts, kept = batch.column("text").to_pylist(), batch.column(name).to_pylist()
             for i, (text, stay) in enumerate(zip(texts, kept, strict=True)):
                 if text is not None and stay is not None:
                     stay = set(stay)
@@ -111,9 +115,9 @@ def without_repeated_lines(docs: DataFrame, found: DataFrame) -> DataFrame:
             at = batch.schema.get_field_index("text")
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
 
-    joined = docs.join(found, "doc_id", "left").where("n_lines IS NULL OR n_lines = 0 OR size(kept) > 0")
-    joined = joined.select(*docs.columns, F.when(F.col("n_lines") > F.size("kept"), F.col("kept")).alias("kept"))
-    out = joined.mapInArrow(cut, joined.schema).drop("kept")
+    changed = found.where("size(kept) < n_lines").select("doc_id", F.col("kept").alias(name))
+    joined = docs.join(changed, "doc_id", "left").where(f"{name} IS NULL OR size({name}) > 0").select(*docs.columns, name)
+    out = joined.mapInArrow(cut, joined.schema).drop(name)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out
