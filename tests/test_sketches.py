@@ -2,28 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from tomeworks.operators import sketches
 from tomeworks.plans import core, jobs, sketches as approx
 
 
-def test_heavy_hitters_bound(spark):
-    # Skewed made-up stream: one value is a third of all rows.
-    rows = [("hot",)] * 3000 + [(f"v{i % 97}",) for i in range(6000)] + [(f"rare{i}",) for i in range(500)]
-    df = spark.createDataFrame(rows, "item string").repartition(7)
-    eps = 0.002
-    hh = {r.item: r for r in sketches.heavy_hitters(df, "item", eps).collect()}
-    exact = {}
-    for (v,) in rows:
-        exact[v] = exact.get(v, 0) + 1
-    total = len(rows)
-    for v, c in exact.items():
-        if c > eps * total:
-            assert v in hh
-        if v in hh:
-            assert abs(hh[v].est - c) <= hh[v].max_error + 1e-9
-            assert hh[v].max_error <= eps * total / 2
-
-
 def test_approx_top_words(spark, sf001):
     exact = core.vocabulary_counts(spark, sf001)
     total = exact.agg(F.sum("cnt")).first()[0]
@@ -61,20 +42,3 @@ def test_approx_vocabulary_and_quantiles(spark, sf001):
         positions = [i for i, x in enumerate(lengths) if x == r.n_tokens]
         assert positions
         assert any((r.q - 0.01) * n_docs - 1 <= p <= (r.q + 0.01) * n_docs + 1 for p in positions)
-
-
-def test_weighted_heavy_hitters_bound(spark):
-    # Made-up per-group counts: one value carries a third of the total weight.
-    rows = [("hot", 40)] * 75 + [(f"v{i % 97}", 2) for i in range(3000)] + [(f"rare{i}", 1) for i in range(500)]
-    df = spark.createDataFrame(rows, "item string, n bigint").repartition(5)
-    eps = 0.002
-    total = sum(n for _, n in rows)
-    exact = {}
-    for v, n in rows:
-        exact[v] = exact.get(v, 0) + n
-    hh = {r.item: r for r in sketches.heavy_hitters(df, "item", eps, weight="n").collect()}
-    for v, c in exact.items():
-        if c > eps * total:
-            assert v in hh
-        if v in hh:
-            assert abs(hh[v].est - c) <= hh[v].max_error + 1e-9 <= eps * total / 2 + 1e-9

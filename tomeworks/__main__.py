@@ -26,7 +26,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from tomeworks.plans import asof, core, duplicates, groups, jobs, keywords, learn, profiles, search, sketches
+from tomeworks.plans import asof, changes, core, duplicates, groups, jobs, keywords, learn, profiles, search, sketches
 from tomeworks.plans.incremental import incremental_tfidf_refresh
 from tomeworks.operators import jobs as corpus_jobs
 from tomeworks.sources import (
@@ -38,7 +38,7 @@ from tomeworks.sources import (
     write_keywords_json,
 )
 
-MODULES = [core, jobs, profiles, groups, search, keywords, duplicates, sketches, learn, asof]
+MODULES = [core, jobs, profiles, groups, search, keywords, duplicates, sketches, learn, asof, changes]
 COUNT_OBJECTS = {"top_words", "top_content_words", "merged_stripped_word_counts"}
 
 
@@ -99,19 +99,20 @@ def main(argv: list[str] | None = None) -> None:
 def _folder_job(spark, parser, args):
     docs = read_corpus(spark, args.corpus)
     k = args.k
+    top = 40 if k is None else k
     if args.query == "top_words":
-        return corpus_jobs.top_words(docs, k or 40)
+        return corpus_jobs.top_words(docs, top)
     if args.query in {"top_content_words", "top_stripped_words"} and not args.stopwords:
         parser.error("--stopwords is required")
     if args.query in {"top_stripped_words", "top_tfidf_keywords"} and not args.punctuation:
         parser.error("--punctuation is required")
     if args.query == "top_content_words":
-        return corpus_jobs.top_content_words(docs, read_stopwords(spark, args.stopwords), k or 40)
+        return corpus_jobs.top_content_words(docs, read_stopwords(spark, args.stopwords), top)
     if args.query == "top_stripped_words":
         stop = read_stopwords(spark, args.stopwords)
-        return corpus_jobs.top_stripped_words(docs, stop, read_punctuation(spark, args.punctuation), k or 40)
+        return corpus_jobs.top_stripped_words(docs, stop, read_punctuation(spark, args.punctuation), top)
     if args.query == "top_tfidf_keywords":
-        return corpus_jobs.top_keywords(docs, read_punctuation(spark, args.punctuation), k or 5)
+        return corpus_jobs.top_keywords(docs, read_punctuation(spark, args.punctuation), 5 if k is None else k)
     parser.error(f"{args.query} needs --tables")
 
 

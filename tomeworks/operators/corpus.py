@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tomeworks.session import bounded_broadcast
-
+from tomeworks.session import cut_lineage
 
 # Fields of a delivery in version order: the newest version is the maximum.
 VERSION_FIELDS = ["modified_at", "landed_at", "content", "book_id", "shelf_id"]
@@ -109,7 +108,8 @@ def validate_book_files(book_files: DataFrame, book_catalog: DataFrame) -> DataF
     newest = Window.partitionBy("file_path")
     version = F.struct("modified_at", "landed_at")
     rows = rows.withColumn("_newest", F.max(version).over(newest))
-    known = book_catalog.select("book_id").distinct().withColumn("_known", F.lit(True))
+    # Stored first, so that the join can split a title with very many files.
+    known = cut_lineage(book_catalog.select("book_id").distinct()).withColumn("_known", F.lit(True))
     rows = rows.join(known, "book_id", "left")
     checks = [
         ("null_content", F.col("content_null")),
@@ -247,7 +247,6 @@ def catalog_file_reconciliation(book_catalog: DataFrame, corpus: DataFrame) -> D
 
 __all__ = [
     "VERSION_FIELDS",
-    "bounded_broadcast",
     "catalog_file_reconciliation",
     "corpus_version_history",
     "current_corpus",

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tomeworks.session import bounded_broadcast, cut_lineage
+from tomeworks.session import cut_lineage
 
 
 def check_k(k: int) -> int:
@@ -108,7 +108,7 @@ def remove_stopwords(terms: DataFrame, stop: DataFrame, term: str = "term") -> D
     """Drop rows whose ``term`` equals a stop word exactly. ``stop`` is a
     one-column ``term`` table; it is broadcast when small."""
     s = stop.select(F.col("term").alias("_stop")).distinct()
-    return terms.join(bounded_broadcast(s), F.col(term) == F.col("_stop"), "left_anti")
+    return terms.join(s, F.col(term) == F.col("_stop"), "left_anti")
 
 
 def collapse_terms(ranked: DataFrame, term: str = "term", value: str = "cnt", pos: str = "rank") -> DataFrame:

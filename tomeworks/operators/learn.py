@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tomeworks.session import cut_lineage
+
 
 class CentroidModel:
     """Nearest-centroid text classifier on TF-IDF vectors (cosine).
@@ -69,6 +71,7 @@ def train_centroids(counts: DataFrame, labels: DataFrame, key: str, group: list[
     idf = rows.groupBy("term").agg(F.count("*").alias("_df")).select(
         "term", F.log(n_train / F.col("_df")).alias("idf")
     )
+    idf = cut_lineage(idf)
     v = rows.join(idf, "term").withColumn("v", F.col("n") * F.col("idf"))
     norms = v.groupBy(key).agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("_norm"))
     cls = F.concat_ws("|", F.col("label"), *[F.coalesce(F.col(g).cast("string"), F.lit("")) for g in group])

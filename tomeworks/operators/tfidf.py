@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tomeworks.operators.counts import check_k, dense_index, top_k_per_group
+from tomeworks.session import cut_lineage
 
 
 def term_freq(terms: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -62,10 +63,10 @@ def tf_idf(tf: Column | str, idf_value: Column) -> Column:
 def with_doc_freq(tf: DataFrame, df: DataFrame) -> DataFrame:
     """Pair each posting with its term's document frequency.
 
-    A shuffle join on ``term``; a common term is a hot key, which adaptive
-    execution splits across tasks (the document-frequency side has one row
-    per term)."""
-    return tf.join(df, "term")
+    A shuffle join on ``term``. A common term is a hot key, which adaptive
+    execution splits across tasks only if neither side is an aggregate, so the
+    document frequencies (one row per term) are stored first."""
+    return tf.join(cut_lineage(df), "term")
 
 
 def with_corpus_size(rows: DataFrame, n_docs: Column) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tomeworks.operators import counts, tfidf, tokens
 from tomeworks.plans.context import DEFAULT_PUNCT_SET, Library
-from tomeworks.session import bounded_broadcast, cut_lineage
+from tomeworks.session import cut_lineage
 
 
 def _unit_counts(docs: DataFrame, key: str) -> DataFrame:
@@ -17,7 +17,7 @@ def _unit_counts(docs: DataFrame, key: str) -> DataFrame:
 
 def _drop_listed(unit_counts: DataFrame, stop_words: DataFrame, list_col: str) -> DataFrame:
     """Drop (unit, term) rows whose term is a line of the unit's stop list."""
-    words = bounded_broadcast(
+    words = (
         stop_words.select(F.col("list_name").alias("_list"), F.col("raw_line").alias("_word")).distinct()
     )
     cond = (F.col(list_col) == F.col("_list")) & (F.col("term") == F.col("_word"))
@@ -30,7 +30,7 @@ def shelf_top_content_words(spark: SparkSession, folder: str, k: int = 20) -> Da
     lib = Library(spark, folder)
     docs = lib.corpus.filter(F.col("shelf_id").isNotNull())
     per_shelf = _unit_counts(docs, "shelf_id")
-    shelves = bounded_broadcast(lib.tables.shelves.select("shelf_id", "stop_list"))
+    shelves = (lib.tables.shelves.select("shelf_id", "stop_list"))
     listed = per_shelf.join(shelves, "shelf_id")
     kept = _drop_listed(listed, lib.tables.stop_words, "stop_list")
     best = counts.top_k_per_group(kept, "shelf_id", counts.count_order(), k)

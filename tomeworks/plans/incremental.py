@@ -23,7 +23,7 @@ from tomeworks.operators import tfidf
 from tomeworks.operators.corpus import current_corpus
 from tomeworks.operators.tokens import keyword_terms
 from tomeworks.plans.context import DEFAULT_PUNCT_SET, Library
-from tomeworks.session import arrow_filesystem, fresh_dir
+from tomeworks.session import fresh_dir, subfolders
 from tomeworks.streaming.changelog import ChangeLog
 
 _TF_SCHEMA = "doc_id string, terms array<struct<term:string,tf:bigint>>"
@@ -35,15 +35,9 @@ class TfidfStore:
         self.path = path.rstrip("/")
         self.tf_log = ChangeLog(spark, f"{self.path}/tf", ["doc_id"])
 
-    def _dir_exists(self, sub: str) -> bool:
-        from pyarrow import fs as pafs
-
-        filesystem, base = arrow_filesystem(f"{self.path}/{sub}")
-        return filesystem.get_file_info(base).type == pafs.FileType.Directory
-
     def last_run(self):
         """(run, cutoff, n_docs) of the last committed run, or None."""
-        if not self._dir_exists("runs"):
+        if not any(name.startswith("run=") for name in subfolders(self.spark, f"{self.path}/runs")):
             return None
         row = self.spark.read.parquet(f"{self.path}/runs").orderBy(F.desc("run")).first()
         return None if row is None else (row["run"], row["cutoff"], row["n_docs"])

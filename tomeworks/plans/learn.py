@@ -63,3 +63,20 @@ def genre_classifier(spark: SparkSession, folder: str, model_dir: str | None = N
 def language_identifier(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """Predicted language of every book without a catalog language."""
     return classify_books(spark, folder, "lang", None, model_dir)
+
+
+def shelf_language_mismatch(
+    spark: SparkSession, folder: str, model_dir: str | None = None, punct_set: str = DEFAULT_PUNCT_SET
+) -> DataFrame:
+    """Current documents whose own text is in another language than their shelf,
+    by the model that also identifies the language of books."""
+    lib = Library(spark, folder)
+    known = lib.tables.book_catalog.where("lang IS NOT NULL").select("book_id", F.col("lang").alias("label"))
+    model = train_centroids(book_term_counts(lib, punct_set), known, "book_id")
+    model_dir = model_dir or fresh_dir(spark, "lang-model")
+    model.save(model_dir)
+    counts = lib.shared_tf(punct_set).select("doc_id", "term", F.col("tf").alias("n"))
+    predicted = CentroidModel.load(spark, model_dir).predict(counts, "doc_id")
+    shelves = lib.tables.shelves.select("shelf_id", F.col("lang").alias("shelf_lang"))
+    docs = lib.corpus.select("doc_id", "shelf_id").join(shelves, "shelf_id").join(predicted, "doc_id")
+    return docs.where("label != shelf_lang").select("doc_id", "shelf_id", "shelf_lang", F.col("label").alias("predicted_lang"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomeworks.operators.corpus import _content_print, corpus_version_history, current_corpus
-from tomeworks.session import arrow_filesystem
+from tomeworks.session import subfolders
 from tomeworks.streaming.changelog import ChangeLog
 
 CORPUS_COLUMNS = ["doc_id", "book_id", "shelf_id", "text", "modified_at", "landed_at"]
@@ -30,10 +30,7 @@ class _Runs:
         self.path = f"{path.rstrip('/')}/runs"
 
     def last(self):
-        from pyarrow import fs as pafs
-
-        filesystem, base = arrow_filesystem(self.path)
-        if filesystem.get_file_info(base).type != pafs.FileType.Directory:
+        if not any(name.startswith("run=") for name in subfolders(self.spark, self.path)):
             return None
         row = self.spark.read.parquet(self.path).orderBy(F.desc("run")).first()
         return None if row is None else (row["run"], row["cutoff"])

@@ -16,7 +16,7 @@ from tomeworks.functions.time import utc_month
 from tomeworks.operators import corpus as corpus_ops
 from tomeworks.operators import counts, tfidf, tokens
 from tomeworks.plans.context import DEFAULT_PUNCT_SET, DEFAULT_STOP_LIST, Library
-from tomeworks.session import bounded_broadcast, cut_lineage
+from tomeworks.session import cut_lineage
 
 
 def document_length_profile(spark: SparkSession, folder: str, punct_set: str = DEFAULT_PUNCT_SET) -> DataFrame:
@@ -58,7 +58,7 @@ def stopword_candidates(
     n = tfidf.n_units(tf)
     df = tfidf.doc_freq(tf)
     common = df.filter(F.col("df") * 2 >= n)
-    listed = bounded_broadcast(lib.stop(stop_list).withColumn("_listed", F.lit(True)))
+    listed = (lib.stop(stop_list).withColumn("_listed", F.lit(True)))
     return common.join(listed, "term", "left").select(
         "term",
         "df",
@@ -71,7 +71,7 @@ def stop_list_audit(spark: SparkSession, folder: str) -> DataFrame:
     """For every stop-list line, how many tokens it matches exactly."""
     lib = Library(spark, folder)
     lines = lib.tables.stop_words
-    words = bounded_broadcast(lines.select(F.col("raw_line").alias("term")).distinct())
+    words = (lines.select(F.col("raw_line").alias("term")).distinct())
     toks = tokens.space_tokens(lib.corpus).select(F.col("token").alias("term"))
     hits = counts.word_counts(toks.join(words, "term"))
     return lines.join(hits, lines.raw_line == hits.term, "left").select(

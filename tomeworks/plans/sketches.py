@@ -6,46 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomeworks.functions.text import whitespace_token_array
-from tomeworks.operators import sketches, tokens
+from tomeworks.operators import tokens
+from tomeworks.operators.tfidf import doc_freq, n_units
 from tomeworks.plans.context import DEFAULT_PUNCT_SET, Library
 
 
-def approx_vocabulary_size(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+def approx_vocabulary_size(spark: SparkSession, folder: str, rsd: float = 0.005) -> DataFrame:
     """Estimated number of distinct word-count tokens (HyperLogLog++,
     relative standard deviation ``rsd``)."""
     toks = tokens.space_tokens(Library(spark, folder).corpus)
     return toks.agg(F.approx_count_distinct("token", rsd).cast("double").alias("approx_terms"))
 
 
-def approx_top_words(spark: SparkSession, folder: str, k: int = 40, eps: float = 0.0005) -> DataFrame:
-    """Estimated ``k`` most frequent word-count tokens. Counts are within
-    ``eps/2`` of the token total; no exact count of every token is made."""
+def approx_top_words(spark: SparkSession, folder: str, k: int = 40, tracked: int = 65_536) -> DataFrame:
+    """Estimated ``k`` most frequent word-count tokens, from a summary that
+    tracks at most ``tracked`` of them; no exact count of every token is made."""
     toks = tokens.space_tokens(Library(spark, folder).corpus)
-    # Per-document counts first: the corpus is partitioned by document, so
-    # this needs no shuffle and sends fewer rows to the summary.
-    per_doc = toks.groupBy("doc_id", "token").agg(F.count("*").alias("n"))
-    hh = sketches.heavy_hitters(per_doc, "token", eps, weight="n")
-    best = hh.orderBy(F.desc("est"), F.asc("item")).limit(k)
-    return best.select(F.col("item").alias("term"), F.round("est").cast("bigint").alias("est_cnt"))
+    best = toks.agg(F.expr(f"approx_top_k(token, {int(k)}, {int(tracked)})").alias("best"))
+    return best.select(F.inline("best")).select(F.col("item").alias("term"), F.col("count").alias("est_cnt"))
 
 
 def approx_document_frequencies(
     spark: SparkSession, folder: str, share: float = 0.001, punct_set: str = DEFAULT_PUNCT_SET
 ) -> DataFrame:
-    """Estimated document frequencies of the terms in at least ``share`` of
-    the documents, each within ``share/4`` of the document count.
-
-    The summary's slack is set from the number of documents and the number
-    of (document, term) rows, both read from the materialised term table,
-    so the corpus is merged and tokenized once."""
+    """Document frequencies of the terms in at least ``share`` of the documents.
+    A partial count per task is no dearer than a summary, so they are exact."""
     tf = Library(spark, folder).shared_tf(punct_set)
-    sizes = tf.agg(F.count_distinct("doc_id").alias("n"), F.count("*").alias("t")).first()
-    n_docs, n_rows = int(sizes["n"] or 0), int(sizes["t"] or 0)
-    if n_docs == 0:
-        return spark.createDataFrame([], "term string, est_df bigint")
-    eps = min(share * n_docs / (2.0 * n_rows), 0.5)
-    hh = sketches.heavy_hitters(tf, "term", eps)
-    return hh.select(F.col("item").alias("term"), F.round("est").cast("bigint").alias("est_df"))
+    common = doc_freq(tf).where(F.col("df") >= share * n_units(tf))
+    return common.select("term", F.col("df").alias("est_df"))
 
 
 def approx_document_length_quantiles(

@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -71,16 +70,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    Small side tables (stop lists, punctuation sets, shelves) are fixed in
-    size, but the check keeps a surprise from shipping a large table to every
-    executor: beyond the bound the planner's own join choice stands."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def arrow_filesystem(path: str):
     """An Arrow filesystem and in-filesystem path for a Hadoop-style path
     (``file:/x``, ``s3a://b/x``, ``hdfs://h/x`` or a local ``/x``)."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tomeworks.session import arrow_filesystem
+from tomeworks.session import arrow_filesystem, hadoop_path
 
 INBOX_PREFIX = "/corpus/inbox/"
 
@@ -87,12 +87,12 @@ def write_corpus_folder(corpus: DataFrame, root: str, prefix: str = INBOX_PREFIX
         F.col("doc_id")
     )
     rows = corpus.select(rel.alias("rel"), F.col("text"))
-    bad = rows.filter(F.col("rel").contains("..") | (F.col("rel") == "")).limit(1).count()
+    bad = rows.filter(F.col("rel").rlike(r"(^|/)\.\.(/|$)") | (F.col("rel") == "")).limit(1).count()
     if bad:
         raise ValueError("document ids must name paths inside the folder")
     out_schema = T.StructType(
         [T.StructField("rel", T.StringType()), T.StructField("n_bytes", T.LongType())]
     )
-    written = rows.mapInArrow(_writer(*arrow_filesystem(root)), out_schema)
+    written = rows.mapInArrow(_writer(*arrow_filesystem(hadoop_path(corpus.sparkSession, root)[1].toString())), out_schema)
     summary = written.agg(F.count("*").alias("n_files"), F.sum("n_bytes").alias("n_bytes")).first()
     return {"n_files": summary["n_files"], "n_bytes": summary["n_bytes"] or 0}
