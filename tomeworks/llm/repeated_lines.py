@@ -55,6 +55,13 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 8) ->
         parts = [char_shingles(data, offsets[:-1], offsets[1:], width) for _, _, data, offsets in text_chunks(column)]
         return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
 
+    def share_band(shingles: np.ndarray, counts: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        keys = band_keys(min_hashes(shingles, counts, BANDS * ROWS), ROWS)
+        shared = np.zeros(len(a), bool)
+        for band in keys.T:
+            shared |= band[a] == band[b]
+        return np.flatnonzero(shared)
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, data, offsets in text_chunks(batch.column("text")):
@@ -82,7 +89,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 8) ->
     by_doc = groups.groupBy("doc_id").agg(F.collect_list(F.struct("line", "id", "component")).alias("wanted"))
     asked = texts.join(by_doc, "doc_id").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
     members = asked.select("w.id", "w.component", F.get("lines", F.col("w.line")).alias("text"))
-    links = stored(links_within(members, shingled, similarity), "links")
+    links = stored(links_within(members, shingled, similarity, share_band), "links")
     joined = components(links.select("id", "other")).join(groups.select("id", "doc_id", "line"), "id")
     stay = joined.groupBy("component").agg(F.min(F.struct("doc_id", "line", "id")).alias("first"))
     gone = joined.join(stay.select(F.col("first.id").alias("id")), "id", "left_anti").select("id")

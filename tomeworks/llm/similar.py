@@ -24,6 +24,9 @@ BLOCK = 256
 #: Elements of the shingle sets that are merged at once.
 MERGED = 2_000_000
 
+#: Pairs for each row beyond which all rows are compared at once.
+MANY = 10
+
 #: Hashes of the shingles of all rows of a text column, and their number by row.
 Shingler = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 #: Keeps the pairs (two arrays of rows) that may reach the similarity.
@@ -38,7 +41,7 @@ def candidate_groups(keys: DataFrame, bands: int) -> DataFrame:
     return components(long.join(first.select("key", "first"), "key").where("id != first").select("id", "first"))
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int = 2048) -> Iterator[pa.Table]:
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int = 2 * BLOCK) -> Iterator[pa.Table]:
     """Regroup sorted batches into tables of ``rows`` rows or somewhat more
     that never cut a group of equal keys."""
     kept: list[pa.Table] = []
@@ -82,6 +85,8 @@ def shingle_sets(shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray,
 
 def shared_shingles(sets: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Size of the intersection for each pair of rows ``a`` and ``b``."""
+    if len(a) > MANY * len(sizes):
+        return all_shared(sets, sizes)[a, b].astype(np.int64)
     starts, out, at = np.cumsum(sizes) - sizes, np.zeros(len(a), np.int64), 0
     ends = np.cumsum(sizes[a] + sizes[b])
     while at < len(a):
@@ -97,6 +102,22 @@ def shared_shingles(sets: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.nd
     return out
 
 
+def all_shared(sets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Size of the intersection of every two rows, as a matrix product over the
+    shingles that more than one row has."""
+    n, width = len(sizes), 4096
+    _, at, counts = np.unique(sets, return_inverse=True, return_counts=True)
+    several = counts[at] > 1
+    column = (np.cumsum(counts > 1) - 1)[at[several]]
+    row, total = np.repeat(np.arange(n), sizes)[several], np.zeros((n, n), np.float32)
+    for begin in range(0, int(column.max(initial=-1)) + 1, width):
+        here = (column >= begin) & (column < begin + width)
+        present = np.zeros((n, width), np.float32)
+        present[row[here], column[here] - begin] = 1
+        total += present @ present.T
+    return total
+
+
 def smallest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of ``n`` rows, the first row of its component under the links."""
     root = np.arange(n)
@@ -110,6 +131,12 @@ def smallest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return root
 
 
+def linked_pairs(sets: np.ndarray, size: np.ndarray, a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
+    """Which of the pairs of rows reach the similarity."""
+    common = shared_shingles(sets, size, a, b)
+    return (common > 0) & (common >= similarity * (size[a] + size[b] - common) - 1e-9)
+
+
 def links_within(members: DataFrame, shingler: Shingler, similarity: float, prune: Pruner | None = None) -> DataFrame:
     """Texts that share at least ``similarity`` of their shingles (Jaccard)
     with another text of their group. ``members``: id, component, text.
@@ -143,8 +170,7 @@ def links_within(members: DataFrame, shingler: Shingler, similarity: float, prun
             if prune and len(a):
                 may = prune(shingles, counts, a, b)
                 a, b = a[may], b[may]
-            common = shared_shingles(sets, size, a, b)
-            linked = (common > 0) & (common >= similarity * (size[a] + size[b] - common) - 1e-9)
+            linked = linked_pairs(sets, size, a, b, similarity)
             a, b = a[linked], b[linked]
             partners = np.bincount(a, minlength=n) + np.bincount(b, minlength=n)
             has, root = np.flatnonzero(partners), smallest_linked(n, a, b)
