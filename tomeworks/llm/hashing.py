@@ -99,12 +99,28 @@ def char_shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, width:
     first, last = np.searchsorted(at, starts), np.searchsorted(at, ends)
     n = last - first
     runs = np.where(n >= width, n - width + 1, np.minimum(n, 1))
-    char = ranges(first, runs)
-    begin, end = at[char], at[np.minimum(char + width, np.repeat(last, runs))]
     up, down = _scales(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
-    return mixed((sums[end] - sums[begin]) * down[begin]), runs
+    sums, scale = sums[at], down[at]
+    whole = np.zeros(len(at), np.uint64)
+    whole[:-width] = (sums[width:] - sums[:-width]) * scale[:-width]
+    found = whole[ranges(first, runs)]
+    short = np.flatnonzero((n > 0) & (n < width))
+    found[(np.cumsum(runs) - runs)[short]] = (sums[last[short]] - sums[first[short]]) * scale[first[short]]
+    return mixed(found), runs
+
+
+def stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent hashes of the bytes in each stretch of text."""
+    up, down = _scales(len(data))
+    found = []
+    for seed in (1, 2):
+        letters = mixed(np.arange(256, dtype=np.uint64), seed)
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(letters[data] * up[: len(data)], out=sums[1:])
+        found.append(mixed((sums[ends] - sums[starts]) * down[starts], seed))
+    return found[0], found[1]
 
 
 def min_hashes(shingles: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomeworks.llm.components import components
-from tomeworks.llm.hashing import band_keys, char_shingles, min_hashes, mixed, text_chunks
+from tomeworks.llm.hashing import band_keys, char_shingles, min_hashes, stretch_hashes, text_chunks
 from tomeworks.llm.similar import candidate_groups, links_within
 from tomeworks.session import stored
 
@@ -69,9 +69,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 8) ->
                 shingles, counts = char_shingles(data, starts, ends, width)
                 if not len(counts):
                     continue
-                begin, place = np.cumsum(counts) - counts, np.arange(len(shingles), dtype=np.uint64)
-                place -= np.repeat(begin, counts).astype(np.uint64)
-                marks = [np.add.reduceat(mixed(mixed(shingles, k) + place), begin).astype(np.int64) for k in (1, 2)]
+                marks = [m.astype(np.int64) for m in stretch_hashes(data, starts, ends)]
                 keys = band_keys(min_hashes(shingles, counts, BANDS * ROWS), ROWS)
                 _, own = np.unique(np.stack([row, marks[0], marks[1]]), axis=1, return_index=True)
                 ids = batch.column("doc_id").take(pa.array(first + row[own]))
