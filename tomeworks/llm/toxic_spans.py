@@ -29,8 +29,8 @@ FITTED_DOCS = 20_000
 #: Signs kept, documents that each must occur in, and how much likelier it must
 #: be in toxic ones (natural logarithm).
 SIGNS, LEAST_DOCS, LEAST_ODDS = 20_000, 4, 2.0
-#: Words of a stretch over which the chain runs.
-STRETCH = 32
+#: Words of a stretch over which the chain runs, and stretches fitted at a time.
+STRETCH, BLOCK = 32, 4_096
 
 
 def word_signs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -188,12 +188,17 @@ def fit(labelled: DataFrame) -> Field:
     live = np.arange(STRETCH) < length[:, None]
     both = live[:, :-1] & live[:, 1:]
     met = np.array([[((truth[:, :-1] == a) & (truth[:, 1:] == b) & both).sum() for b in (False, True)] for a in (False, True)])
+
+    def marginals() -> tuple[np.ndarray, np.ndarray]:
+        parts = [field.marginals(features[k : k + BLOCK], length[k : k + BLOCK]) for k in range(0, len(rows), BLOCK)]
+        return np.concatenate([found for found, _ in parts]), np.sum([steps for _, steps in parts], 0)
+
     for _ in range(60):  # gradient ascent on the likelihood of the marked tokens
-        found, steps = field.marginals(features, length)
+        found, steps = marginals()
         slope = ((truth - found)[..., None] * features).sum((0, 1)) - 0.1 * field.weights
         field.weights = field.weights + 0.5 * slope / (np.abs(features).sum((0, 1)) * 0.25 + 1)
         field.steps = field.steps + 0.2 * (met - steps) / (met + steps + 1)
-    found = field.marginals(features, length)[0]
+    found = marginals()[0]
     field.scale = _calibrate(np.bincount(doc, found.sum(1), len(docs)), toxic)
     return field
 
