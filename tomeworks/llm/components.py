@@ -34,10 +34,12 @@ def components(links: DataFrame) -> DataFrame:
         links = joined.select(F.least("from", "into").alias("a"), F.greatest("from", "into").alias("b")).distinct()
         if links.isEmpty():
             break
-    found = merges[0].select(F.col("a").alias("id"), F.col("into").alias("component"))
-    for merge in merges[1:]:
-        step = merge.select(F.col("a").alias("component"), "into")
-        found = found.join(step, "component", "left").select("id", F.coalesce("into", "component").alias("component"))
+    # From the last merge back to the first: each is joined once, and only the
+    # first has a row for every id.
+    found = merges[-1].select(F.col("a").alias("id"), F.col("into").alias("component"))
+    for merge in reversed(merges[:-1]):
+        later = found.select(F.col("id").alias("into"), "component")
+        found = merge.join(later, "into", "left").select(F.col("a").alias("id"), F.coalesce("component", "into").alias("component"))
     if len(merges) < SHUFFLED:
         return found
     found = stored(found, "found")
