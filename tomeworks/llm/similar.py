@@ -78,7 +78,8 @@ def shingle_sets(shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray,
     """The distinct shingles of each row (44 bits of each hash), row by row,
     and their number."""
     row = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
-    both = np.unique(row << np.uint64(44) | shingles >> np.uint64(20))
+    both = np.sort(row << np.uint64(44) | shingles >> np.uint64(20))
+    both = both[np.append(True, both[1:] != both[:-1])] if len(both) else both
     sizes = np.bincount((both >> np.uint64(44)).astype(np.int64), minlength=len(counts))
     return both & np.uint64((1 << 44) - 1), sizes
 
