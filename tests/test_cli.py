@@ -52,11 +52,22 @@ def test_folder_corpus_jobs(scratch):
     assert done.returncode == 0, done.stderr[-2000:]
     # "dog" and "said," tie at 2; the smaller raw token ranks first.
     assert list(read_json_object(out).items()) == [("cat", 3), ("dog", 2), ("said", 2)]
+    (part,) = [name for name in os.listdir(out) if name.startswith("part-")]
+    with open(f"{out}/{part}") as f:
+        assert json.load(f) == {"cat": 3, "dog": 2, "said": 2}
     out = f"{scratch}/d"
     done = run("top_tfidf_keywords", "--corpus", books, "--punctuation", f"{scratch}/punc.txt", "--k", "1", "--out", out)
     assert done.returncode == 0, done.stderr[-2000:]
     rows = [json.loads(line) for name in os.listdir(out) if name.startswith("part-") for line in open(f"{out}/{name}")]
     assert {r["doc_id"]: r["term"] for r in rows} == {"b1.txt": "the", "b2.txt": "a", "b3.txt": "said"}
+    out = f"{scratch}/e"
+    done = run("flat_tfidf_keywords", "--corpus", books, "--punctuation", f"{scratch}/punc.txt", "--k", "4", "--out", out)
+    assert done.returncode == 0, done.stderr[-2000:]
+    # b1 and b3 have fewer than four terms, so "a" and "b" fill them up with 0.
+    assert list(read_json_object(out).items()) == [
+        ("the", 3.295837), ("cat", 0.405465), ("dog", 0.405465), ("a", 0.0),
+        ("b", 0.0), ("i", 1.098612), ("said", 2.197225), ("go", 1.098612),
+    ]
 
 
 def test_flat_keywords_object(sf0001, scratch):

@@ -5,16 +5,17 @@
         --punct-set classic --out /out/top_stripped
     python -m tomeworks top_tfidf_keywords --tables /data/library --k 5 --out /out/keywords
 
-A folder of plain-text files can stand in for the tables for the four jobs
-(``top_words``, ``top_content_words``, ``top_stripped_words``,
-``top_tfidf_keywords``): pass ``--corpus`` with ``--stopwords`` (one word per
+A folder of plain-text files can stand in for the tables for the word-count jobs
+(``top_words``, ``top_content_words``, ``top_stripped_words``) and the keyword
+jobs (``top_tfidf_keywords``, ``zero_filled_tfidf_keywords``,
+``flat_tfidf_keywords``): pass ``--corpus`` with ``--stopwords`` (one word per
 line) and ``--punctuation`` (every character counts)::
 
     python -m tomeworks top_stripped_words --corpus /data/books --stopwords stopwords.txt \
         --punctuation punc.txt --k 40 --out /out/top_stripped
 
 Word-count jobs are written as one JSON object from term to count in rank
-order; keyword jobs as JSON records keeping doc_id (``--flat`` for one
+order, in a single file; keyword jobs as JSON records keeping doc_id (``--flat`` for one
 term-to-score object); everything else as Parquet. Earlier output at
 ``--out`` is replaced.
 """
@@ -29,6 +30,7 @@ from pyspark.sql import SparkSession
 from tomeworks.plans import asof, changes, core, duplicates, groups, jobs, keywords, learn, profiles, search, sketches
 from tomeworks.plans.incremental import incremental_tfidf_refresh
 from tomeworks.operators import jobs as corpus_jobs
+from tomeworks.operators.tfidf import flatten_keywords
 from tomeworks.sources import (
     read_corpus,
     read_punctuation,
@@ -39,7 +41,8 @@ from tomeworks.sources import (
 )
 
 MODULES = [core, jobs, profiles, groups, search, keywords, duplicates, sketches, learn, asof, changes]
-COUNT_OBJECTS = {"top_words", "top_content_words", "merged_stripped_word_counts"}
+COUNT_OBJECTS = {"top_words", "top_content_words", "top_stripped_words", "merged_stripped_word_counts"}
+KEYWORD_JOBS = {"top_tfidf_keywords", "zero_filled_tfidf_keywords", "flat_tfidf_keywords"}
 
 
 def named_queries() -> dict:
@@ -104,25 +107,26 @@ def _folder_job(spark, parser, args):
         return corpus_jobs.top_words(docs, top)
     if args.query in {"top_content_words", "top_stripped_words"} and not args.stopwords:
         parser.error("--stopwords is required")
-    if args.query in {"top_stripped_words", "top_tfidf_keywords"} and not args.punctuation:
+    if args.query in {"top_stripped_words", *KEYWORD_JOBS} and not args.punctuation:
         parser.error("--punctuation is required")
     if args.query == "top_content_words":
         return corpus_jobs.top_content_words(docs, read_stopwords(spark, args.stopwords), top)
     if args.query == "top_stripped_words":
         stop = read_stopwords(spark, args.stopwords)
         return corpus_jobs.top_stripped_words(docs, stop, read_punctuation(spark, args.punctuation), top)
-    if args.query == "top_tfidf_keywords":
-        return corpus_jobs.top_keywords(docs, read_punctuation(spark, args.punctuation), 5 if k is None else k)
+    if args.query in KEYWORD_JOBS:
+        punct = read_punctuation(spark, args.punctuation)
+        padded = args.query != "top_tfidf_keywords"
+        found = corpus_jobs.top_keywords(docs, punct, 5 if k is None else k, zero_fill=padded)
+        return flatten_keywords(found) if args.query == "flat_tfidf_keywords" else found
     parser.error(f"{args.query} needs --tables")
 
 
 def _write(result, args) -> None:
     if args.query in COUNT_OBJECTS:
-        write_counts_json(result, args.out)
-    elif args.query == "top_stripped_words":
-        write_counts_json(result, args.out)
+        write_counts_json(result, args.out, one_file=True)
     elif args.query == "top_stripped_words_collapsed":
-        write_json_object(result, args.out, key="term", value="cnt", order="pos")
+        write_json_object(result, args.out, key="term", value="cnt", order="pos", one_file=True)
     elif args.query == "flat_tfidf_keywords":
         write_json_object(result, args.out, key="term", value="score", order="first_pos")
     elif args.query in {"top_tfidf_keywords", "zero_filled_tfidf_keywords"}:

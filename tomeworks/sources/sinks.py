@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 
 def write_json_object(
-    entries: DataFrame, path: str, key: str, value: str, order: str
+    entries: DataFrame, path: str, key: str, value: str, order: str, one_file: bool = False
 ) -> None:
     """Write ``entries`` as one JSON object from ``key`` to ``value`` with the
     keys in ``order``; replaces earlier output at ``path``. Keys must be
-    distinct (see ``collapse_terms``)."""
+    distinct (see ``collapse_terms``). ``one_file`` writes a single part file,
+    through one task: for results of a bounded size, such as a top k."""
     spark = entries.sparkSession
     fragment = F.to_json(F.create_map(F.col(key), F.col(value)))
     body = fragment.substr(F.lit(2), F.length(fragment) - 2)
@@ -35,13 +36,9 @@ def write_json_object(
     braces = spark.createDataFrame([(0, "{"), (2, "}")], "_part int, value string").select(
         "_part", F.lit(None).cast(order_type).alias("_pos"), "value"
     )
-    (
-        items.unionByName(braces)
-        .orderBy("_part", "_pos")
-        .select("value")
-        .write.mode("overwrite")
-        .text(path)
-    )
+    rows, by = items.unionByName(braces), ["_part", "_pos"]
+    ordered = rows.repartition(1).sortWithinPartitions(*by) if one_file else rows.orderBy(*by)
+    ordered.select("value").write.mode("overwrite").text(path)
 
 
 def read_json_object(path: str) -> "OrderedDict[str, object]":
@@ -60,15 +57,18 @@ def read_json_object(path: str) -> "OrderedDict[str, object]":
     return json.loads(text, object_pairs_hook=OrderedDict)
 
 
-def write_counts_json(ranked: DataFrame, path: str, term: str = "term", value: str = "cnt", pos: str = "rank") -> None:
-    """Write ranked word counts as one JSON object in rank order.
+def write_counts_json(
+    ranked: DataFrame, path: str, term: str = "term", value: str = "cnt", pos: str = "rank", one_file: bool = False
+) -> None:
+    """Write ranked word counts as one JSON object in rank order, in a single
+    part file with ``one_file``.
 
     A term that occurs in several rows keeps its first position and the
     value of its last row, as a dictionary filled in rank order would."""
     from tomeworks.operators.counts import collapse_terms
 
     collapsed = collapse_terms(ranked, term=term, value=value, pos=pos)
-    write_json_object(collapsed, path, key="term", value="value", order="pos")
+    write_json_object(collapsed, path, key="term", value="value", order="pos", one_file=one_file)
 
 
 def write_keywords_json(keywords: DataFrame, path: str, flat: bool = False, k: int | None = None) -> None:
