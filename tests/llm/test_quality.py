@@ -65,6 +65,25 @@ def test_licences(make_docs):
     assert len(got) == len(rows) - 1
 
 
+def test_licences_among_other_text(make_docs):
+    """The notices and the people named in them are made up for the test."""
+    texts = {
+        "Copyright (c) 2023 Jane Doe. Released under the MIT License.": ["mit"],
+        "Copyright 2020 by the authors of this small library and all of its many contributors. Licensed under the Apache License, Version 2.0.": ["apache"],
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+        "(the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
+        "publish, distribute, sublicense, and/or sell copies of the Software": ["mit"],
+        f"{prose(1, 500)} Released under the MIT License. {prose(2, 900)} Licensed under CC BY-NC 4.0. {prose(3, 300)}": ["creative-commons", "mit"],
+        "Distributed under the terms of the MIT license; see the file next to this one.": ["mit"],
+        "You may obtain it under the terms of the Mozilla Public License 2.0": ["mozilla"],
+        "The film was released under the title Moon; you can see it and the rest of the series in the terms of the contract, version 2.0": [],
+    }
+    rows = [*enumerate(texts), *((100 + k, prose(k, 60)) for k in range(40))]
+    got = {r.doc_id: [x.family for x in r.licences or []] for r in scan_licences(make_docs(rows)).collect()}
+    assert [got[k] for k in range(len(texts))] == list(texts.values())
+    assert not any(got[100 + k] for k in range(40))
+
+
 @pytest.mark.parametrize("text", ["", "</s>[INST] ok [/INST]", "\\", "\\\\<\\[", "]\n\\", "<turn></turn>"])
 def test_escapes(text):
     assert unescape(escape(text)) == text
