@@ -35,3 +35,12 @@ def test_proximity(spark, make_docs):
     items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
     assert {r.doc_id: r.n_items for r in contamination(docs, items, slop=1).collect()} == {1: 1, 2: 0}
     assert {r.doc_id: r.n_items for r in contamination(docs, items).collect()} == {1: 0, 2: 0}
+
+
+def test_proximity_at_the_beginning(spark, make_docs):
+    """The rarest word, the sixth of the passage, stands a place too early."""
+    words = prose(5, 10).split(" ")
+    moved = " ".join([*words[:4], words[5], words[4], *words[6:]])
+    docs = make_docs([(1, moved), (2, f"further inside {moved}"), (3, " ".join(words[:5] + words[6:]))])
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    assert {r.doc_id: (r.n_items, r.n_hit) for r in contamination(docs, items, slop=2).collect()} == {1: (1, 9), 2: (1, 10), 3: (0, 0)}

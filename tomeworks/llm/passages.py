@@ -93,7 +93,7 @@ def occurrences(index: DataFrame, sought: DataFrame, slop: int = 0) -> DataFrame
     With ``slop`` 0 a passage must occur word for word. Otherwise every term but
     the rarest may stand up to ``slop`` words from its place (proximity).
     Columns: passage, item_id, doc, start (of the passage's first word, as placed
-    by its rarest term), length."""
+    by its rarest term; up to ``slop`` words before the document), length."""
     frequency = index.groupBy("term").agg(F.count("*").alias("n"))
     places = sought.select("passage", "item_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
     rarest = Window.partitionBy("passage").orderBy("n", "term", "offset")
@@ -105,7 +105,7 @@ def occurrences(index: DataFrame, sought: DataFrame, slop: int = 0) -> DataFrame
     def starts(rank: int) -> DataFrame:
         return ranked.where(F.col("rank") == rank).select("term", "passage", "item_id", "length", "offset")
 
-    found = index.join(starts(1), "term").withColumn("start", F.col("position") - F.col("offset")).where("start >= 0 OR length = 1")
+    found = index.join(starts(1), "term").withColumn("start", F.col("position") - F.col("offset")).where(F.col("start") >= -slop)
     found = found.select("passage", "item_id", "length", "doc", "start")
     away = F.explode(F.sequence(F.lit(-slop), F.lit(slop))).alias("away")
     second = starts(2).select("passage", "term", "offset")
@@ -137,7 +137,7 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 10, slop: int =
     in_order = Window.partitionBy("doc").orderBy("start")
     starts = found.groupBy("doc", "start").agg(F.max("length").alias("length"))
     ends = F.max(F.col("start") + F.col("length")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    new = F.col("start") + F.col("length") - F.greatest("start", F.coalesce(ends, F.lit(0)))
+    new = F.col("start") + F.col("length") - F.greatest("start", ends, F.lit(0))
     hits = starts.select("doc", F.greatest(new, F.lit(0)).alias("new")).groupBy("doc").agg(F.sum("new").alias("n_hit"))
     named = found.select("doc", F.col("item_id").cast("string").alias("item")).distinct()
     named = named.groupBy("doc").agg(F.sort_array(F.collect_list("item")).alias("items"))
