@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tomeworks.llm.chat_format import chat_digests, escape, unescape
+from tomeworks.llm.chat_format import chat_digests, escape, format_chats, unescape
 from tomeworks.llm.licence_scan import scan_licences
 from tomeworks.llm.quality_rules import rate_quality
 from tomeworks.llm.site_quality import rate_sites
@@ -109,3 +109,16 @@ def test_chats_are_folded(spark):
         2: (1, digest("\ny\n"), 0, digest("")),
     }
     assert chat_digests(table.limit(0)).count() == 0
+
+
+def test_long_chats_are_folded_by_many_tasks(spark):
+    """The chat turns are made up for the test."""
+    told = spark.range(200).selectExpr("1L AS conv_id", "id AS turn", "id AS message", "0L AS seq", "'delta' AS kind", "'user' AS role", "'Hello' AS text")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        tasks = format_chats(told).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset(setting)
+    assert sum(t["count"] for t in tasks) == 200
+    assert max(t["count"] for t in tasks) < 100

@@ -1,9 +1,9 @@
 """Training text from chat event logs.
 
 A log tells how each message came about: it was begun, streamed in pieces,
-perhaps edited or generated anew. The log is dealt out by conversation and sorted
-by message and sequence number, so each message is folded as its events pass by
-and only one is held at a time, however long the conversation.
+perhaps edited or generated anew. The log is dealt out by message and sorted by
+sequence number, so each message is folded as its events pass by and only one is
+held at a time, and a long conversation is folded by many tasks.
 """
 
 from __future__ import annotations
@@ -73,7 +73,7 @@ def format_chats(events: DataFrame) -> DataFrame:
         if key:
             yield _batch([final()])
 
-    dealt = events.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "message", "seq")
+    dealt = events.repartition("conv_id", "turn", "message").sortWithinPartitions("conv_id", "turn", "message", "seq")
     return dealt.mapInArrow(fold, "conv_id long, turn long, message long, formatted string, loss_start int, loss_end int")
 
 
