@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomeworks.operators import counts, tfidf, tokens
+from tomeworks.operators.phrases import neighbour_counts, phrase_scores
 from tomeworks.plans.context import DEFAULT_PUNCT_SET, Library
 from tomeworks.session import cut_lineage
 
@@ -52,6 +53,23 @@ def language_top_content_words(spark: SparkSession, folder: str, k: int = 20) ->
     return best.select("lang", "rank", "term", "cnt")
 
 
+def language_phrases(spark: SparkSession, folder: str, k: int = 20, punct_set: str = DEFAULT_PUNCT_SET) -> DataFrame:
+    """Each catalog language's ``k`` two-word phrases whose words stand together
+    far more often than chance, without words of its core stop list.
+    Columns: lang, rank, term_a, term_b, cnt, score."""
+    lib = Library(spark, folder)
+    docs = lib.corpus.filter(F.col("book_id").isNotNull())
+    per_book = cut_lineage(neighbour_counts(docs, lib.punct(punct_set), "book_id"))
+    langs = lib.tables.book_catalog.filter(F.col("lang").isNotNull()).select("book_id", "lang")
+    per_lang = per_book.join(langs, "book_id").groupBy("lang", "term_a", "term_b").agg(F.sum("cnt").alias("cnt"))
+    scored = phrase_scores(per_lang, "lang").withColumn("_list", F.concat("lang", F.lit("-core")))
+    for side in ("term_a", "term_b"):
+        kept = _drop_listed(scored.withColumn("term", F.col(side)), lib.tables.stop_words, "_list")
+        scored = kept.drop("term")
+    best = counts.top_k_per_group(scored, "lang", [F.desc("score"), F.asc("term_a"), F.asc("term_b")], k)
+    return best.select("lang", "rank", "term_a", "term_b", "cnt", "score")
+
+
 def _unit_keywords(lib: Library, key: str, k: int, punct_set: str, positive_only: bool) -> DataFrame:
     docs = lib.corpus.filter(F.col(key).isNotNull())
     tf = cut_lineage(tfidf.term_freq(lib.terms(punct_set, docs=docs, key=key), key))
