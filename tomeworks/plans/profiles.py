@@ -13,7 +13,7 @@ from tomeworks.functions.text import (
     whitespace_token_array,
 )
 from tomeworks.functions.time import utc_month
-from tomeworks.operators import corpus as corpus_ops
+from tomeworks.operators import bursts, corpus as corpus_ops
 from tomeworks.operators import counts, tfidf, tokens
 from tomeworks.plans.context import DEFAULT_PUNCT_SET, DEFAULT_STOP_LIST, Library
 from tomeworks.session import cut_lineage
@@ -175,3 +175,11 @@ def corpus_version_history(spark: SparkSession, folder: str) -> DataFrame:
     up to date by reruns is ``plans.maintained.VersionHistoryTable``."""
     t = Library(spark, folder).tables
     return corpus_ops.corpus_version_history(t.book_files, t.file_removals)
+
+
+def term_bursts(spark: SparkSession, folder: str, punct_set: str = DEFAULT_PUNCT_SET) -> DataFrame:
+    """The periods in which a term is found in far more of the documents modified
+    then than usual. Columns: term, first_day, last_day, n_docs, weight."""
+    lib = Library(spark, folder)
+    docs = lib.corpus.select("doc_id", "modified_at", "text")
+    return bursts.term_bursts(lib.terms(punct_set, docs, ["doc_id", "modified_at"]).distinct())
