@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tomeworks.operators.centrality import central_nodes
 from tomeworks.plans.context import DEFAULT_PUNCT_SET
 from tomeworks.plans.groups import pairs_of
 from tomeworks.plans.jobs import top_tfidf_keywords
@@ -30,3 +31,12 @@ def keyword_cooccurrence(
         F.count("*").alias("n_docs")
     )
     return counted.filter(F.col("n_docs") >= min_docs)
+
+
+def central_terms(spark: SparkSession, folder: str, k: int = 5, min_docs: int = 2, punct_set: str = DEFAULT_PUNCT_SET) -> DataFrame:
+    """How central each keyword is in the network of keywords that documents
+    share (``keyword_cooccurrence``), as entry points for browsing.
+    Columns: term, score."""
+    pairs = keyword_cooccurrence(spark, folder, k, min_docs, punct_set)
+    links = pairs.select(F.col("term_a").alias("a"), F.col("term_b").alias("b"), F.col("n_docs").alias("weight"))
+    return central_nodes(links).select(F.col("node").alias("term"), "score")
