@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from tomeworks.functions.text import space_token_array
 from tomeworks.plans import core, jobs, sketches as approx
+from tomeworks.plans.context import Library
 
 
 def test_approx_top_words(spark, sf001):
@@ -42,3 +44,19 @@ def test_approx_vocabulary_and_quantiles(spark, sf001):
         positions = [i for i, x in enumerate(lengths) if x == r.n_tokens]
         assert positions
         assert any((r.q - 0.01) * n_docs - 1 <= p <= (r.q + 0.01) * n_docs + 1 for p in positions)
+
+
+def test_vocabulary_of_every_span(spark, sf001):
+    docs = [(r.shelf_id, r.modified_at.replace(day=1).date(), set(r.tokens)) for r in Library(spark, sf001).corpus.select("shelf_id", "modified_at", space_token_array("text").alias("tokens")).collect()]
+    months = sorted({m for _, m, _ in docs})
+    rows = {tuple(r)[:3]: tuple(r)[3:] for r in approx.vocabulary_of_any_span(spark, sf001).collect()}
+    want = {}
+    for first in months:
+        for last in (m for m in months if m >= first):
+            within = [(s, t) for s, m, t in docs if first <= m <= last]
+            for shelf in {None, *(s for s, _ in within)}:
+                own = [t for s, t in within if shelf in (None, s)]
+                want[first, last, shelf] = len(own), len(set().union(*own))
+    assert rows.keys() == want.keys()
+    for key, (n_docs, terms) in want.items():
+        assert rows[key][0] == n_docs and abs(rows[key][1] - terms) <= max(1, 0.03 * terms)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tomeworks.functions.text import whitespace_token_array
 from tomeworks.operators import tokens
+from tomeworks.operators.spans import store_summaries, vocabulary_of_spans
 from tomeworks.operators.tfidf import doc_freq, n_units
 from tomeworks.plans.context import DEFAULT_PUNCT_SET, Library
+from tomeworks.session import fresh_dir
 
 
 def approx_vocabulary_size(spark: SparkSession, folder: str, rsd: float = 0.005) -> DataFrame:
@@ -48,3 +50,12 @@ def approx_document_length_quantiles(
     return est.select(
         F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("v").alias("n_tokens"))).alias("z")
     ).select(F.col("z.q").cast("double").alias("q"), F.col("z.n_tokens").cast("bigint").alias("n_tokens"))
+
+
+def vocabulary_of_any_span(spark: SparkSession, folder: str, summaries: str | None = None) -> DataFrame:
+    """How large the vocabulary of every span of months is, for each shelf and for
+    all documents. The texts are read once, to store small summaries under the path
+    ``summaries``, from which the spans are answered."""
+    summaries = summaries or fresh_dir(spark, "vocabulary-summaries")
+    store_summaries(Library(spark, folder).corpus, summaries)
+    return vocabulary_of_spans(spark, summaries)
