@@ -61,14 +61,25 @@ class CentroidModel:
         return units.join(best, key, "left").select(key, F.coalesce(F.col("_b.label"), majority).alias("label"))
 
 
-def train_centroids(counts: DataFrame, labels: DataFrame, key: str, group: list[str] | None = None) -> CentroidModel:
+#: Terms that tell subjects apart: in at least so many training units, and in at
+#: most so large a share of them (or ten units, where there are few).
+LEAST_UNITS, MOST_SHARE = 3, 0.15
+
+
+def train_centroids(
+    counts: DataFrame, labels: DataFrame, key: str, group: list[str] | None = None, by_subject: bool = False
+) -> CentroidModel:
     """Fit on ``counts`` (key, term, n) of the units in ``labels`` (key,
-    label, and the ``group`` columns that split a label into classes)."""
+    label, and the ``group`` columns that split a label into classes). With
+    ``by_subject``, neither rare terms (names, misprints) nor common ones take part."""
     group = group or []
     rows = counts.join(labels, key)
     units = labels.join(counts.select(key).distinct(), key)
     n_train = units.agg(F.count("*")).scalar()
-    idf = rows.groupBy("term").agg(F.count("*").alias("_df")).select(
+    df = rows.groupBy("term").agg(F.count("*").alias("_df"))
+    if by_subject:
+        df = df.filter((F.col("_df") >= LEAST_UNITS) & (F.col("_df") <= F.greatest(F.lit(10.0), MOST_SHARE * n_train)))
+    idf = df.select(
         "term", F.log(n_train / F.col("_df")).alias("idf")
     )
     idf = cut_lineage(idf)

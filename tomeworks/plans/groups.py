@@ -62,9 +62,9 @@ def language_phrases(spark: SparkSession, folder: str, k: int = 20, punct_set: s
     per_book = cut_lineage(neighbour_counts(docs, lib.punct(punct_set), "book_id"))
     langs = lib.tables.book_catalog.filter(F.col("lang").isNotNull()).select("book_id", "lang")
     per_lang = per_book.join(langs, "book_id").groupBy("lang", "term_a", "term_b").agg(F.sum("cnt").alias("cnt"))
-    scored = phrase_scores(per_lang, "lang").withColumn("_list", F.concat("lang", F.lit("-core")))
+    scored = phrase_scores(per_lang, "lang").withColumn("stop_list", F.concat("lang", F.lit("-core")))
     for side in ("term_a", "term_b"):
-        kept = _drop_listed(scored.withColumn("term", F.col(side)), lib.tables.stop_words, "_list")
+        kept = _drop_listed(scored.withColumn("term", F.col(side)), lib.tables.stop_words, "stop_list")
         scored = kept.drop("term")
     best = counts.top_k_per_group(scored, "lang", [F.desc("score"), F.asc("term_a"), F.asc("term_b")], k)
     return best.select("lang", "rank", "term_a", "term_b", "cnt", "score")

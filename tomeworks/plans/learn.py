@@ -42,7 +42,7 @@ def classify_books(
     counts = book_term_counts(lib, punct_set)
     catalog = lib.tables.book_catalog.select("book_id", F.col(label).alias("label"), *(group or []))
     known = catalog.filter(F.col("label").isNotNull())
-    model = train_centroids(counts, known, "book_id", group)
+    model = train_centroids(counts, known, "book_id", group, by_subject=label == "genre")
     model_dir = model_dir or fresh_dir(spark, f"{label}-model")
     model.save(model_dir)
     stored = CentroidModel.load(spark, model_dir)
