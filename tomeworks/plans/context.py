@@ -34,6 +34,13 @@ class Library:
     def corpus(self) -> DataFrame:
         return current_corpus(self.tables.book_files, self.tables.file_removals)
 
+    @cached_property
+    def document_ids(self) -> DataFrame:
+        """The doc_id of every current document. Whether a version has text can be
+        told from its first character, so no text is moved."""
+        files = self.tables.book_files.withColumn("content", F.substring("content", 1, 1))
+        return current_corpus(files, self.tables.file_removals).select("doc_id")
+
     def punct(self, set_name: str = DEFAULT_PUNCT_SET) -> Column:
         return punctuation(self.tables.punct_sets, set_name)
 

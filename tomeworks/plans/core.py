@@ -55,7 +55,7 @@ def corpus_size(spark: SparkSession, folder: str, punct_set: str = DEFAULT_PUNCT
     lib = Library(spark, folder)
     tf = lib.shared_tf(punct_set)
     df = tfidf.doc_freq(tf)
-    return lib.corpus.agg(F.count("*").alias("n_rows")).select(
+    return lib.document_ids.agg(F.count("*").alias("n_rows")).select(
         tfidf.n_units(tf).alias("n_docs"), df.agg(F.max("df")).scalar().alias("max_df"), "n_rows"
     )
 
@@ -75,7 +75,7 @@ def posting_blocks(
 
 def document_numbering(spark: SparkSession, folder: str) -> DataFrame:
     """A dense 0-based number for every current document, in doc_id order."""
-    docs = Library(spark, folder).corpus.select("doc_id")
+    docs = Library(spark, folder).document_ids
     return counts.dense_index(docs, ["doc_id"], "doc_index")
 
 
