@@ -11,7 +11,7 @@ from tomeworks.llm.licence_scan import scan_licences
 from tomeworks.llm.quality_rules import rate_quality
 from tomeworks.llm.site_quality import rate_sites
 from tomeworks.llm.text_statistics import text_statistics
-from tomeworks.llm.toxic_spans import held_out, toxicity_scores
+from tomeworks.llm.toxic_spans import fit, held_out, score_toxicity, toxicity_scores, with_labels
 
 from llm.conftest import prose
 
@@ -56,6 +56,21 @@ def test_toxic_documents(spark, sf001):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_toxicity_of_odd_texts_and_without_labels(spark, make_docs):
+    # "vile" words are made up for the test.
+    rows = [(k, prose(k, 30) + (" vilest vilest vileness" if k % 4 == 0 else "")) for k in range(60)]
+    docs = make_docs([*rows, (100, None), (101, ""), (102, "vilest vileness"), (102, "vilest vileness"), (103, "calm " * 200_000)])
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(60)] + [(500, 1)], "doc_id long, toxic int")
+    taught = with_labels(docs, labels)
+    assert taught.count() == 60 and "Exchange hashpartitioning" not in taught._jdf.queryExecution().executedPlan().toString()
+    found = [(r.doc_id, r.score, r.offsets) for r in score_toxicity(docs, fit(taught)).collect()]
+    assert len(found) == 65 and all((score >= 0.3) == (doc == 102 or doc % 4 == 0 and doc < 60) for doc, score, _ in found)
+    assert [offsets for doc, _, offsets in found if doc == 102] == [[0, 7]] * 2
+    none = score_toxicity(docs, fit(with_labels(docs, labels.limit(0)))).collect()
+    assert len(none) == 65 and len({r.score for r in none}) == 1
+    assert score_toxicity(docs.limit(0), fit(taught)).count() == 0
+
+
 def test_licences(make_docs):
     rows = [(k, prose(k, 60)) for k in range(40)]
     rows += [(90, f"{prose(90, 30)}\nReleased under the MIT License."), (91, None), (92, ""), (93, "the license to speak of the sea under the moon")]

@@ -24,8 +24,8 @@ LETTERS[97:123], LETTERS[65:91], LETTERS[128:] = range(97, 123), range(97, 123),
 
 #: A word shows itself and its first letters (in bytes).
 BEGINNINGS = (5, 7)
-#: Labelled documents that the field is fitted on, at most.
-FITTED_DOCS = 20_000
+#: Labels that are learned from, at most, and documents that the weights are fitted on.
+LABELS, FITTED_DOCS = 200_000, 20_000
 #: Signs kept, documents that each must occur in, and how much likelier it must
 #: be in toxic ones (natural logarithm).
 SIGNS, LEAST_DOCS, LEAST_ODDS = 20_000, 4, 2.0
@@ -254,10 +254,17 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
+def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) tell about:
+    text, toxic. At most ``LABELS`` of the labels are used, chosen by a hash of their
+    doc_id; so few are sent to the texts, which stay where they are."""
+    few = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELS)
+    return docs.join(F.broadcast(few), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document of ``documents``, as ``labels`` teach."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic IS NOT NULL").select("doc_id", "toxic")
-    labelled = docs.join(labels.where(~held_out(F.col("doc_id"))), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
-    scored = score_toxicity(docs, fit(labelled))
+    scored = score_toxicity(docs, fit(with_labels(docs, labels.where(~held_out(F.col("doc_id"))))))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "offsets")
