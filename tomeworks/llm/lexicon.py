@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tomeworks.llm.pieces import TOGETHER, Pieces, text_groups
-from tomeworks.session import fresh_dir, hadoop_path
+from tomeworks.session import fresh_dir, hadoop_path, stored
 
 #: The split pattern of the word tokenizer, after lower-casing.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -31,12 +31,12 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 WORDS, LONGEST = 50_000, 24
 
 
-def frequent_words(docs: DataFrame, count: int = WORDS) -> list[str]:
+def frequent_words(docs: DataFrame, count: int = WORDS) -> DataFrame:
     """The ``count`` most frequent words of all texts, lower-cased; ties in
-    alphabetical order."""
+    alphabetical order. The table is made by the executors, in steps."""
     words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
     words = words.where(f"word != '' AND octet_length(word) <= {LONGEST}").groupBy("word").count()
-    return [row.word for row in words.orderBy(F.desc("count"), "word").limit(count).collect()]
+    return stored(words.orderBy(F.desc("count"), "word").limit(count).select("word"), "frequent-words")
 
 
 def compile_lexicon(words: dict[str, list[int]]) -> bytes:
@@ -188,16 +188,21 @@ def encode_words(docs: DataFrame, tokenizer: str, words: int = WORDS) -> DataFra
     the lexicon; it changes the speed, never the ids. ``tokenizer``: path of the
     tokenizer's file on every machine."""
     spark = docs.sparkSession
-    library = Tokenizer.from_file(tokenizer)
-    listed = frequent_words(docs.select("text"), words)
-    coded = library.encode_batch_fast(listed, add_special_tokens=False)
-    whole = {w: e.ids for w, e in zip(listed, coded, strict=True) if sum(library.id_to_token(i).endswith("</w>") for i in e.ids) == 1}
+
+    def compiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        library = Tokenizer.from_file(tokenizer)
+        listed = [word for batch in batches for word in batch.column("word").to_pylist()]
+        coded = library.encode_batch_fast(listed, add_special_tokens=False)
+        whole = {w: e.ids for w, e in zip(listed, coded, strict=True) if sum(library.id_to_token(i).endswith("</w>") for i in e.ids) == 1}
+        yield pa.RecordBatch.from_arrays([pa.array([compile_lexicon(whole)], pa.binary())], names=["lexicon"])
+
+    lexicon = frequent_words(docs.select("text"), words).coalesce(1).mapInArrow(compiled, "lexicon binary").first()
     name = f"lexicon-{uuid.uuid4().hex}"
     shared = f"{fresh_dir(spark, 'lexicon')}/{name}"
     system, target = hadoop_path(spark, shared)
     with tempfile.TemporaryDirectory() as local:
         with open(f"{local}/{name}", "wb") as out:
-            out.write(compile_lexicon(whole))
+            out.write(lexicon.lexicon if lexicon else compile_lexicon({}))
         system.copyFromLocalFile(hadoop_path(spark, f"file:{local}/{name}")[1], target)
     system.deleteOnExit(target.getParent())
     spark.sparkContext.addFile(target.toString())
