@@ -68,6 +68,18 @@ def test_folder_corpus_jobs(scratch):
         ("the", 3.295837), ("cat", 0.405465), ("dog", 0.405465), ("a", 0.0),
         ("b", 0.0), ("i", 1.098612), ("said", 2.197225), ("go", 1.098612),
     ]
+    out = f"{scratch}/reports"
+    done = run("reports", "--corpus", books, "--stopwords", f"{scratch}/stop.txt",
+               "--punctuation", f"{scratch}/punc.txt", "--k", "2", "--keywords", "1", "--out", out)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert list(read_json_object(f"{out}/top_words").items()) == [("cat", 3), ("the", 3)]
+    assert list(read_json_object(f"{out}/top_content_words").items()) == [("cat", 3), ("dog", 2)]
+    assert list(read_json_object(f"{out}/top_stripped_words").items()) == [("cat", 3), ("dog", 2)]
+    assert list(read_json_object(f"{out}/keywords")) == ["the", "a", "said"]
+    for option in ("--k", "--keywords"):
+        bad = run("reports", "--corpus", books, "--stopwords", f"{scratch}/stop.txt",
+                  "--punctuation", f"{scratch}/punc.txt", option, "0", "--out", out)
+        assert bad.returncode != 0 and "k must be" in bad.stderr
 
 
 def test_flat_keywords_object(sf0001, scratch):

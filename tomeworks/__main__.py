@@ -14,6 +14,14 @@ line) and ``--punctuation`` (every character counts)::
     python -m tomeworks top_stripped_words --corpus /data/books --stopwords stopwords.txt \
         --punctuation punc.txt --k 40 --out /out/top_stripped
 
+``reports`` runs the three word-count jobs and the keyword job together and leaves each
+result as JSON in a folder of its own::
+
+    python -m tomeworks reports --corpus /data/books --stopwords stopwords.txt \
+        --punctuation punc.txt --k 40 --keywords 5 --out /out/reports
+
+``corpus_release`` adds a release to those in ``--out``; earlier ones stay.
+
 Word-count jobs are written as one JSON object from term to count in rank
 order, in a single file; keyword jobs as JSON records keeping doc_id (``--flat`` for one
 term-to-score object); everything else as Parquet. Earlier output at
@@ -27,9 +35,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from tomeworks.plans import asof, changes, core, duplicates, groups, jobs, keywords, learn, profiles, search, sketches
+from tomeworks.plans import asof, changes, core, duplicates, groups, jobs, keywords, learn, profiles, release, search, sketches
 from tomeworks.plans.incremental import incremental_tfidf_refresh
 from tomeworks.operators import jobs as corpus_jobs
+from tomeworks.operators.reports import write_reports
 from tomeworks.operators.tfidf import flatten_keywords
 from tomeworks.sources import (
     read_corpus,
@@ -40,7 +49,7 @@ from tomeworks.sources import (
     write_keywords_json,
 )
 
-MODULES = [core, jobs, profiles, groups, search, keywords, duplicates, sketches, learn, asof, changes]
+MODULES = [core, jobs, profiles, groups, search, keywords, duplicates, sketches, learn, asof, changes, release]
 COUNT_OBJECTS = {"top_words", "top_content_words", "top_stripped_words", "merged_stripped_word_counts"}
 KEYWORD_JOBS = {"top_tfidf_keywords", "zero_filled_tfidf_keywords", "flat_tfidf_keywords"}
 
@@ -63,7 +72,7 @@ def named_queries() -> dict:
 def main(argv: list[str] | None = None) -> None:
     queries = named_queries()
     parser = argparse.ArgumentParser(prog="tomeworks", description=__doc__.split("\n")[0])
-    parser.add_argument("query", choices=sorted(queries))
+    parser.add_argument("query", choices=sorted([*queries, "reports"]))
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", help="folder holding <table>.parquet files")
     source.add_argument("--corpus", help="folder of plain-text files, one document per file")
@@ -71,6 +80,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--punctuation", help="punctuation file for --corpus")
     parser.add_argument("--out", required=True, help="output folder (replaced)")
     parser.add_argument("--k", type=int, help="number of results (top-k queries)")
+    parser.add_argument("--keywords", type=int, default=5, help="keywords of each document (reports)")
     parser.add_argument("--stop-list", help="stop list name, e.g. en-core")
     parser.add_argument("--punct-set", help="punctuation set name, e.g. classic")
     parser.add_argument("--flat", action="store_true", help="keywords as one term-to-score object")
@@ -79,9 +89,12 @@ def main(argv: list[str] | None = None) -> None:
     if args.corpus:
         spark = SparkSession.builder.appName(f"tomeworks {args.query}").getOrCreate()
         result = _folder_job(spark, parser, args)
-        _write(result, args)
+        if result is not None:
+            _write(result, args)
         return
 
+    if args.query == "reports":
+        parser.error("reports needs --corpus")
     fn = queries[args.query]
     accepted = inspect.signature(fn).parameters
     kwargs = {}
@@ -96,6 +109,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.query == "validate_book_files":
         profiles.write_validated(spark, args.tables, args.out)
         return
+    if args.query == "corpus_release":
+        release.corpus_release(spark, args.tables, args.out, **kwargs)
+        return
     _write(fn(spark, args.tables, **kwargs), args)
 
 
@@ -105,10 +121,13 @@ def _folder_job(spark, parser, args):
     top = 40 if k is None else k
     if args.query == "top_words":
         return corpus_jobs.top_words(docs, top)
-    if args.query in {"top_content_words", "top_stripped_words"} and not args.stopwords:
+    if args.query in {"top_content_words", "top_stripped_words", "reports"} and not args.stopwords:
         parser.error("--stopwords is required")
-    if args.query in {"top_stripped_words", *KEYWORD_JOBS} and not args.punctuation:
+    if args.query in {"top_stripped_words", "reports", *KEYWORD_JOBS} and not args.punctuation:
         parser.error("--punctuation is required")
+    if args.query == "reports":
+        punct = read_punctuation(spark, args.punctuation)
+        return write_reports(docs, read_stopwords(spark, args.stopwords), punct, args.out, top, args.keywords)
     if args.query == "top_content_words":
         return corpus_jobs.top_content_words(docs, read_stopwords(spark, args.stopwords), top)
     if args.query == "top_stripped_words":

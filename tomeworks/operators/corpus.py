@@ -34,6 +34,17 @@ def _content_print(content: Column | str = "content") -> Column:
     return F.concat_ws(":", F.sha2(c, 256), F.length(c).cast("string"))
 
 
+def damaged(content_null: Column, content_bytes: Column) -> Column:
+    """True for a delivery whose content can't be trusted: it is missing, or its
+    size differs from the stated ``byte_size``."""
+    return content_null | F.coalesce(F.col("byte_size") != content_bytes, F.lit(False))
+
+
+def sound_deliveries(book_files: DataFrame) -> DataFrame:
+    """The deliveries that ``validate_book_files`` does not quarantine."""
+    return book_files.filter(~damaged(F.col("content").isNull(), F.octet_length("content")))
+
+
 def current_corpus(book_files: DataFrame, file_removals: DataFrame) -> DataFrame:
     """The newest readable version of each visible file path.
 
@@ -138,11 +149,7 @@ def validate_book_files(book_files: DataFrame, book_catalog: DataFrame) -> DataF
         "landed_at",
         "copies",
         faults.alias("faults"),
-        (F.col("content_null") | F.coalesce(
-            F.col("byte_size").isNotNull() & ~F.col("content_null")
-            & (F.col("byte_size") != F.col("content_bytes")),
-            F.lit(False),
-        )).alias("quarantined"),
+        damaged(F.col("content_null"), F.col("content_bytes")).alias("quarantined"),
     )
 
 
@@ -253,5 +260,6 @@ __all__ = [
     "distinct_deliveries",
     "hidden_name",
     "removal_audit",
+    "sound_deliveries",
     "validate_book_files",
 ]

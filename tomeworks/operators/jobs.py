@@ -20,32 +20,46 @@ def _space_terms(docs: DataFrame) -> DataFrame:
     return tokens.explode_tokens(docs, space_token_array("text"), None)
 
 
+def vocabulary(docs: DataFrame) -> DataFrame:
+    """Every word-count token with its number of occurrences. Columns: term, cnt."""
+    return counts.word_counts(_space_terms(docs))
+
+
+def frequent_words(vocab: DataFrame, k: int = 40, min_count: int = 3) -> DataFrame:
+    """``top_words`` of a corpus whose ``vocabulary`` is at hand."""
+    return counts.top_k(counts.filter_min_count(vocab, min_count), k)
+
+
+def frequent_content_words(vocab: DataFrame, stop: DataFrame, k: int = 40) -> DataFrame:
+    """``top_content_words`` of a corpus whose ``vocabulary`` is at hand."""
+    return counts.top_k(counts.remove_stopwords(vocab, stop), k)
+
+
+def frequent_stripped_words(vocab: DataFrame, stop: DataFrame, punct: Column, k: int = 40) -> DataFrame:
+    """``top_stripped_words`` of a corpus whose ``vocabulary`` is at hand."""
+    best = frequent_content_words(tokens.filter_min_length(vocab, 2), stop, k)
+    return best.select(
+        "rank", F.col("term").alias("raw_token"), strip_two_edges("term", punct).alias("term"), "cnt"
+    )
+
+
 def top_words(docs: DataFrame, k: int = 40, min_count: int = 3) -> DataFrame:
     """The ``k`` most frequent word-count tokens among those seen at least
     ``min_count`` times. Columns: rank, term, cnt."""
-    counts.check_k(k)
-    vocab = counts.filter_min_count(counts.word_counts(_space_terms(docs)), min_count)
-    return counts.top_k(vocab, k)
+    return frequent_words(vocabulary(docs), k, min_count)
 
 
 def top_content_words(docs: DataFrame, stop: DataFrame, k: int = 40) -> DataFrame:
     """The ``k`` most frequent tokens after removing the stop words exactly
     as stored. Columns: rank, term, cnt."""
-    counts.check_k(k)
-    return counts.top_k(counts.remove_stopwords(counts.word_counts(_space_terms(docs)), stop), k)
+    return frequent_content_words(vocabulary(docs), stop, k)
 
 
 def top_stripped_words(docs: DataFrame, stop: DataFrame, punct: Column, k: int = 40) -> DataFrame:
     """The ``k`` most frequent content tokens of two or more characters,
     reported with one punctuation mark stripped from either edge after
     counting (stripped terms may repeat). Columns: rank, raw_token, term, cnt."""
-    counts.check_k(k)
-    terms = tokens.filter_min_length(_space_terms(docs), 2)
-    vocab = counts.remove_stopwords(counts.word_counts(terms), stop)
-    best = counts.top_k(vocab, k)
-    return best.select(
-        "rank", F.col("term").alias("raw_token"), strip_two_edges("term", punct).alias("term"), "cnt"
-    )
+    return frequent_stripped_words(vocabulary(docs), stop, punct, k)
 
 
 def merged_stripped_words(docs: DataFrame, stop: DataFrame, punct: Column, k: int = 40) -> DataFrame:

@@ -137,6 +137,16 @@ scored as (select doc_id, term, tf, round(tf * ln({_N_DOCS} / df), 6) as score f
 ranked as (select *, row_number() over (partition by doc_id order by score desc, term) as rank from scored)
 select doc_id, cast(rank as integer) as rank, term, tf, score from ranked where rank <= 5"""
 
+# Documents of a release: damaged deliveries set aside, keywords in rank order.
+CORPUS_RELEASE = f"""with sound as (
+  select * from book_files where content is not null and (byte_size is null or byte_size = strlen(content))),
+corpus as ({CURRENT_CORPUS.replace("from book_files", "from sound")}), {_WS_TOKENS_CTE}, {_TF_CTE},
+dfs as (select term, count(*) as df from tf group by 1),
+scored as (select doc_id, term, round(tf * ln({_N_DOCS} / df), 6) as score from tf join dfs using (term)),
+ranked as (select *, row_number() over (partition by doc_id order by score desc, term) as rank from scored),
+best as (select doc_id, list(term order by rank) as keywords from ranked where rank <= 5 group by 1)
+select c.doc_id, c.modified_at, coalesce(b.keywords, []) as keywords from corpus c left join best b using (doc_id)"""
+
 # Five most frequent terms per document.
 TOP_TERMS_PER_DOCUMENT = f"""{_WITH_TF},
 ranked as (select *, row_number() over (partition by doc_id order by tf desc, term) as rank from tf)
@@ -577,6 +587,7 @@ BY_QUERY = {
     "duplicate_clusters": DUPLICATE_CLUSTERS,
     "lookup_answers_as_of": LOOKUP_ANSWERS_AS_OF,
     "posting_blocks": POSTING_BLOCKS,
+    "corpus_release": CORPUS_RELEASE,
 }
 
 # Queries whose final result equals a batch statement above: streams once

@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 from collections import OrderedDict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -57,6 +57,23 @@ def read_json_object(path: str) -> "OrderedDict[str, object]":
     return json.loads(text, object_pairs_hook=OrderedDict)
 
 
+def read_json_entries(spark: SparkSession, path: str) -> DataFrame:
+    """The entries of an object written by ``write_json_object``, read by Spark
+    however large the object. Columns: pos (0-based place in the object), term, value."""
+    from tomeworks.operators.counts import dense_index
+
+    place = ["_file", "_start", "_line"]
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_line"),
+        F.ltrim("value", F.lit(",")).alias("entry"),
+    )
+    entries = dense_index(lines.filter(~F.col("entry").isin("{", "}")), place, "pos")
+    parsed = F.from_json(F.concat(F.lit("{"), "entry", F.lit("}")), "map<string,double>")
+    return entries.select("pos", F.explode(parsed).alias("term", "value"))
+
+
 def write_counts_json(
     ranked: DataFrame, path: str, term: str = "term", value: str = "cnt", pos: str = "rank", one_file: bool = False
 ) -> None:
