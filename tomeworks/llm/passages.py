@@ -111,13 +111,18 @@ def occurrences(index: DataFrame, sought: DataFrame, slop: int = 0) -> DataFrame
     second = starts(2).select("passage", "term", "offset")
     expected = found.where("length > 1").join(second, "passage").select("*", away)
     expected = expected.withColumn("position", F.col("start") + F.col("offset") + F.col("away"))
-    met = expected.join(index.select("term", "doc", "position"), ["term", "doc", "position"], "left_semi")
+    # Each step reads only the postings that can decide it: those of second-rarest terms
+    # here, and below those of the documents that still have a possible start.
+    place = ["term", "doc", "position"]
+    seconds = index.select(place).join(second.select("term").distinct(), "term", "left_semi")
+    met = expected.join(seconds, place, "left_semi")
     keys = ["passage", "item_id", "length", "doc", "start"]
     met = stored(met.select(*keys).distinct().union(found.where("length = 1").select(*keys)), "starts")
     rest = ranked.where("rank > 2").select("passage", "term", "offset")
     expected = met.where("length > 2").join(rest, "passage").select("*", away)
     expected = expected.withColumn("position", F.col("start") + F.col("offset") + F.col("away"))
-    agreed = expected.join(index.select("term", "doc", "position"), ["term", "doc", "position"], "left_semi")
+    possible = index.select(place).join(met.select("doc").distinct(), "doc", "left_semi")
+    agreed = expected.join(possible, place, "left_semi")
     whole = agreed.groupBy(*keys).agg(F.countDistinct("offset").alias("n")).where("n = length - 2")
     return whole.select(*keys).union(met.where("length <= 2").select(*keys))
 
