@@ -121,7 +121,8 @@ def occurrences(index: DataFrame, sought: DataFrame, slop: int = 0) -> DataFrame
     rest = ranked.where("rank > 2").select("passage", "term", "offset")
     expected = met.where("length > 2").join(rest, "passage").select("*", away)
     expected = expected.withColumn("position", F.col("start") + F.col("offset") + F.col("away"))
-    possible = index.select(place).join(met.select("doc").distinct(), "doc", "left_semi")
+    # Documents with a start grow with the corpus, so they are never broadcast.
+    possible = index.select(place).join(met.select("doc").hint("merge"), "doc", "left_semi")
     agreed = expected.join(possible, place, "left_semi")
     whole = agreed.groupBy(*keys).agg(F.countDistinct("offset").alias("n")).where("n = length - 2")
     return whole.select(*keys).union(met.where("length <= 2").select(*keys))
