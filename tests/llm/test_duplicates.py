@@ -75,6 +75,47 @@ def test_one_line_of_each_group_stays(make_docs):
     }
 
 
+def brute_lines(rows, similarity=0.8):
+    """Lines that stay by comparing every two lines. ``rows``: (doc_id, text), no id twice."""
+    lines = {(doc, k): line for doc, text in sorted(rows) for k, line in enumerate(text.split("\n")) if line.strip()}
+    sets = {line: {line[i : i + 8] for i in range(max(1, len(line) - 7))} for line in lines.values()}
+    kept, seen = {doc: [] for doc, _ in rows}, set()
+    for (doc, k), line in lines.items():
+        if line in seen:
+            continue
+        kept[doc].append(k)
+        seen.add(line)
+        todo = [line]
+        while todo:
+            own = sets[todo.pop()]
+            near = [t for t, s in sets.items() if t not in seen and len(own & s) >= similarity * len(own | s)]
+            seen.update(near)
+            todo += near
+    return kept
+
+
+def test_repeated_lines_equal_all_pairs(make_docs):
+    common = prose(1, 60)
+    rows = [(k, f"{edited(common, k % 60)}\n{prose(k + 10, 12)}\n{prose(k % 9 + 10, 13)}") for k in range(400)]
+    rows += [(1000, prose(7, 30_000)), (1001, edited(prose(7, 30_000), 9)), (1002, "ab\nab\nabc"), (1003, f"é{common}\n\n é")]
+    found = repeated_lines(make_docs(rows))
+    assert {r.doc_id: r.kept for r in found.collect()} == brute_lines(rows)
+
+
+def test_an_id_with_two_texts_is_one_document(make_docs):
+    one, other = f"{prose(1, 20)}\n{prose(2, 20)}", f"{prose(3, 20)}\n{prose(3, 20)}\n{prose(4, 20)}"
+    docs = make_docs([(1, one), (1, other), (1, one), (2, prose(5, 20)), (3, None), (3, ""), (None, one), (None, other)])
+    found = repeated_lines(docs)
+    lines = {r.doc_id: (r.n_lines, r.kept) for r in found.collect()}
+    assert found.count() == 3 and lines[1] in [(2, [0, 1]), (3, [0, 2])]
+    left = [(r.doc_id, r.text) for r in without_repeated_lines(docs, found).collect()]
+    whole = {one} if lines[1][0] == 2 else {f"{prose(3, 20)}\n{prose(4, 20)}"}
+    assert {text for doc, text in left if doc == 1} == whole
+    assert sorted(text for doc, text in left if doc is None) == sorted([one, other])
+    classes = near_duplicates(docs).collect()
+    assert {(r.doc_id, r.class_id, r.n_links) for r in classes} == {(1, 1, 0), (2, 2, 0), (3, 3, 0)}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(200)] + [(1000, k) for k in range(1001, 1100)] + [(5, 5), (None, 7)]
     found = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

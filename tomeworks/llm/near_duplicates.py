@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tomeworks.llm.components import components
 from tomeworks.llm.hashing import band_keys, min_hashes, mixed, ranges, text_chunks, word_shingles
-from tomeworks.llm.similar import candidate_groups, links_within, shingle_sets
+from tomeworks.llm.similar import candidate_groups, links_within, one_text_each, shingle_sets
 from tomeworks.session import stored
 
 #: A pair at similarity 0.8 shares none of 25 bands of 5 once in 20,000 times.
@@ -46,7 +46,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5) ->
 
     A text without a word (null and empty ones too) is like no other and is a
     class of its own. A text of fewer than ``width`` words is one run. Rows that
-    repeat a doc_id are one document; rows without one are left out."""
+    repeat a doc_id are one document, with one of their texts if these differ (see
+    ``one_text_each``), and have a row each; rows without one are left out."""
     bands = [f"band_{k}" for k in range(BANDS)]
 
     def shingled(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +84,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5) ->
         return left
 
     schema = ", ".join(["doc_id long, full boolean, mark_a long, mark_b long", *(f"{b} long" for b in bands)])
-    texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    texts = one_text_each(docs.where("doc_id IS NOT NULL").select("doc_id", "text"))
     prints = stored(texts.mapInArrow(fingerprints, schema), "fingerprints")
     marks = ["mark_a", "mark_b"]
     classes = prints.where("full").groupBy(*marks).agg(F.min("doc_id").alias("id"), *[F.min(b).alias(b) for b in bands])

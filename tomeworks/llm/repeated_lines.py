@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from tomeworks.llm.components import components
 from tomeworks.llm.hashing import band_keys, char_shingles, min_hashes, stretch_hashes, text_chunks
-from tomeworks.llm.similar import candidate_groups, links_within
+from tomeworks.llm.similar import band_groups, links_within, one_text_each
 from tomeworks.session import stored
 
-#: A pair at similarity 0.8 shares none of 8 bands of 3 three times in 1,000.
-BANDS, ROWS = 8, 3
+#: A pair at similarity 0.8 shares none of 11 bands of 4 three times in 1,000.
+BANDS, ROWS = 11, 4
 
 
 def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -47,21 +47,14 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 8) ->
 
     Columns: doc_id, n_lines (lines that are not blank), kept (0-based numbers of
     those that stay, ascending). Blank lines are no lines here. A null or empty
-    text has none. Rows that repeat a doc_id are one document; rows without one
-    are left out."""
+    text has none. Rows that repeat a doc_id are one document, with one of their
+    texts if these differ (see ``one_text_each``); rows without one are left out."""
     bands = [f"band_{k}" for k in range(BANDS)]
 
     def shingled(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         parts = [char_shingles(data, offsets[:-1], offsets[1:], width) for _, _, data, offsets in text_chunks(column)]
         return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
 
-    def share_band(shingles: np.ndarray, counts: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        keys = band_keys(min_hashes(shingles, counts, BANDS * ROWS), ROWS)
-        shared = np.zeros(len(a), bool)
-        for band in keys.T:
-            shared |= band[a] == band[b]
-        return np.flatnonzero(shared)
-
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, data, offsets in text_chunks(batch.column("text")):
@@ -76,18 +69,19 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 8) ->
                 columns = [ids, number[own].astype(np.int32), marks[0][own], marks[1][own], *keys[own].T]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "line", "mark_a", "mark_b", *bands])
 
-    texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    texts = one_text_each(docs.where("doc_id IS NOT NULL").select("doc_id", "text"))
     schema = ", ".join(["doc_id long, line int, mark_a long, mark_b long", *(f"{b} long" for b in bands)])
     signed = texts.mapInArrow(sign, schema)
     first = [F.min_by("line", "doc_id").alias("line"), F.min("doc_id").alias("doc_id")]
     distinct = signed.groupBy("mark_a", "mark_b").agg(*first, *[F.min(b).alias(b) for b in bands]).drop("mark_a", "mark_b")
     distinct = stored(distinct.withColumn("id", F.monotonically_increasing_id()), "lines")
 
-    groups = stored(candidate_groups(distinct, BANDS).join(distinct.select("id", "doc_id", "line"), "id"), "candidates")
-    by_doc = groups.groupBy("doc_id").agg(F.collect_list(F.struct("line", "id", "component")).alias("wanted"))
+    groups = stored(band_groups(distinct, BANDS).join(distinct.select("id", "doc_id", "line"), "id"), "candidates")
+    by_doc = groups.groupBy("doc_id").agg(F.collect_list(F.struct("line", "id", "shared")).alias("wanted"))
     asked = texts.join(by_doc, "doc_id").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
-    members = asked.select("w.id", "w.component", F.get("lines", F.col("w.line")).alias("text"))
-    links = stored(links_within(members, shingled, similarity, share_band), "links")
+    members = asked.select("w.id", "w.shared", F.get("lines", F.col("w.line")).alias("text"))
+    members = members.withColumn("component", F.explode(F.array_remove("shared", 0)))
+    links = stored(links_within(members, shingled, similarity), "links")
     joined = components(links.select("id", "other")).join(groups.select("id", "doc_id", "line"), "id")
     stay = joined.groupBy("component").agg(F.min(F.struct("doc_id", "line", "id")).alias("first"))
     gone = joined.join(stay.select(F.col("first.id").alias("id")), "id", "left_anti").select("id")
@@ -103,7 +97,9 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 8) ->
 def without_repeated_lines(docs: DataFrame, found: DataFrame) -> DataFrame:
     """``docs`` with only the lines that stay by ``found``, blank lines
     included, and n_chars to match. A document that loses all its lines is a copy
-    of others and goes; one that had none stays, as do rows without a doc_id."""
+    of others and goes; one that had none stays, as do rows without a doc_id. Of
+    rows that repeat a doc_id with different texts, those with the text that
+    ``found`` speaks of stay."""
 
     name = "stay"
     while name in docs.columns:
@@ -121,7 +117,7 @@ def without_repeated_lines(docs: DataFrame, found: DataFrame) -> DataFrame:
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
 
     changed = found.where("size(kept) < n_lines").select("doc_id", F.col("kept").alias(name))
-    joined = docs.join(changed, "doc_id", "left").where(f"{name} IS NULL OR size({name}) > 0").select(*docs.columns, name)
+    joined = one_text_each(docs).join(changed, "doc_id", "left").where(f"{name} IS NULL OR size({name}) > 0").select(*docs.columns, name)
     out = joined.mapInArrow(cut, joined.schema).drop(name)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -1,10 +1,13 @@
 """Exact Jaccard links inside candidate groups, counted without listing pairs.
 
-Texts that share a MinHash band are joined into candidate groups, so each pair
-of candidates meets exactly once. A large group is cut into blocks and every
-two blocks are compared by a task of their own: a text is sent to as many tasks
-as its group has blocks, and each task returns one row for each text, never one
-for each pair.
+Candidate groups are either the texts that share one MinHash band, or all texts
+connected through shared bands. The first compares fewer pairs, as chance links
+don't add up to large groups; the second sends a text to one group only, which
+pays for long texts under selective bands. Each pair is compared exactly once.
+
+A large group is cut into blocks and every two blocks are compared by a task of
+their own: a text is sent to as many tasks as its group has blocks, and each
+task returns one row for each text, never one for each pair.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tomeworks.llm.components import components
 from tomeworks.llm.hashing import ranges
+from tomeworks.session import stored
 
 #: Texts of one block of a large candidate group.
 BLOCK = 256
@@ -41,6 +45,33 @@ def candidate_groups(keys: DataFrame, bands: int) -> DataFrame:
     return components(long.join(first.select("key", "first"), "key").where("id != first").select("id", "first"))
 
 
+def band_groups(keys: DataFrame, bands: int) -> DataFrame:
+    """Groups of ids that share one band key. ``keys`` has id and the columns
+    ``band_0`` and up. Columns: id, shared (for each band its key, or 0 if no
+    other id has it). Of bands with exactly the same ids only one keeps its key,
+    so copies that agree in most bands still meet once."""
+    long = keys.select("id", F.posexplode(F.array(*[f"band_{k}" for k in range(bands)])).alias("band", "key"))
+    same = [F.count("*").alias("n"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("ids")]
+    several = long.groupBy("key").agg(*same).where("n > 1")
+    kept = stored(several.groupBy("n", "first", "ids").agg(F.min("key").alias("key")).select("key"), "bands")
+    own = [F.coalesce(F.max(F.when(F.col("band") == k, F.col("key"))), F.lit(0)) for k in range(bands)]
+    return long.join(kept, "key").groupBy("id").agg(F.array(*own).alias("shared"))
+
+
+def one_text_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one text for each doc_id. Of rows that repeat a doc_id with
+    different texts, those with one of the texts stay, always the same one; copies
+    and rows without a doc_id stay. Only ids with several texts are joined."""
+    mark = F.xxhash64(F.coalesce("text", F.lit("")))
+    marks = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min(mark).alias("least"), F.max(mark).alias("most"))
+    others = stored(marks.where("least != most").select("doc_id", "least"), "texts")
+    if others.isEmpty():
+        return docs
+    other = others.select(F.col("doc_id").alias("_id"), F.col("least").alias("_least"))
+    gone = (docs["doc_id"] == other["_id"]) & (mark != other["_least"])
+    return docs.join(other, gone, "left_anti")
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int = 2 * BLOCK) -> Iterator[pa.Table]:
     """Regroup sorted batches into tables of ``rows`` rows or somewhat more
     that never cut a group of equal keys."""
@@ -132,6 +163,15 @@ def smallest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return root
 
 
+def first_shared(shared: pa.ListArray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each pair of rows, the key of the first band that both share."""
+    keys = shared.flatten().to_numpy().reshape(len(shared), -1)
+    found = np.zeros(len(a), np.int64)
+    for band in reversed(keys.T):
+        found = np.where((band[a] == band[b]) & (band[a] != 0), band[a], found)
+    return found
+
+
 def linked_pairs(sets: np.ndarray, size: np.ndarray, a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
     """Which of the pairs of rows reach the similarity."""
     common = shared_shingles(sets, size, a, b)
@@ -140,7 +180,9 @@ def linked_pairs(sets: np.ndarray, size: np.ndarray, a: np.ndarray, b: np.ndarra
 
 def links_within(members: DataFrame, shingler: Shingler, similarity: float, prune: Pruner | None = None) -> DataFrame:
     """Texts that share at least ``similarity`` of their shingles (Jaccard)
-    with another text of their group. ``members``: id, component, text.
+    with another text of their group. ``members``: id, component, text. Where an
+    id is in several groups, ``members`` also has the column shared of
+    ``band_groups``, and a pair is compared in the first group that both are in.
 
     Columns: id, other (an id it is linked with, directly or through others),
     links (partners found by one task). An id has a row for each task that
@@ -149,7 +191,9 @@ def links_within(members: DataFrame, shingler: Shingler, similarity: float, prun
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     met = members.join(sizes, "component").withColumn("own", own)
     met = met.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = met.select("component", F.least("own", "met").alias("i"), F.greatest("own", "met").alias("j"), "own", "id", "text")
+    several = [name for name in members.columns if name == "shared"]
+    blocks = [F.least("own", "met").alias("i"), F.greatest("own", "met").alias("j")]
+    met = met.select("component", *blocks, "own", "id", "text", *several)
     keys = ["component", "i", "j"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,6 +208,9 @@ def links_within(members: DataFrame, shingler: Shingler, similarity: float, prun
             one_block = table["i"].to_numpy() == table["j"].to_numpy()
             apart = (one_block[a] | (own[a] != own[b])) & (ids[a] != ids[b])
             a, b = a[apart], b[apart]
+            if several:
+                here = first_shared(table["shared"].chunk(0), a, b) == table["component"].to_numpy()[a]
+                a, b = a[here], b[here]
             shingles, counts = shingler(table["text"].chunk(0))
             sets, size = shingle_sets(shingles, counts)
             near = np.minimum(size[a], size[b]) >= similarity * np.maximum(size[a], size[b]) - 1e-9
