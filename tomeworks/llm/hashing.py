@@ -134,7 +134,6 @@ def min_hashes(shingles: np.ndarray, counts: np.ndarray, size: int) -> np.ndarra
         for k in range(size):
             np.bitwise_xor(short, masks[k], out=work)
             np.multiply(work, factors[k], out=work)
-            work ^= work >> np.uint32(15)
             out[:, k] = np.minimum.reduceat(work, starts)
     return out
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tomeworks.llm.components import components
-from tomeworks.llm.hashing import ranges
+from tomeworks.llm.hashing import mixed, ranges
 from tomeworks.session import stored
 
 #: Texts of one block of a large candidate group.
@@ -28,6 +28,9 @@ BLOCK = 256
 #: Elements of the shingle sets that are merged at once.
 MERGED = 2_000_000
 
+#: The last bits of a band key hold the number of its band, below this one.
+MOST_BANDS = 32
+
 #: Pairs for each row beyond which all rows are compared at once.
 MANY = 10
 
@@ -50,11 +53,14 @@ def band_groups(keys: DataFrame, bands: int) -> DataFrame:
     ``band_0`` and up. Columns: id, shared (for each band its key, or 0 if no
     other id has it). Of bands with exactly the same ids only one keeps its key,
     so copies that agree in most bands still meet once."""
-    long = keys.select("id", F.posexplode(F.array(*[f"band_{k}" for k in range(bands)])).alias("band", "key"))
+    marked = [F.col(f"band_{k}").bitwiseAND(F.lit(-MOST_BANDS)).bitwiseOR(F.lit(k)) for k in range(bands)]
+    long = keys.select("id", F.explode(F.array(*marked)).alias("key"))
+    several = long.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    long = stored(long.join(several, "key"), "bands")
     same = [F.count("*").alias("n"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("ids")]
-    several = long.groupBy("key").agg(*same).where("n > 1")
-    kept = stored(several.groupBy("n", "first", "ids").agg(F.min("key").alias("key")).select("key"), "bands")
-    own = [F.coalesce(F.max(F.when(F.col("band") == k, F.col("key"))), F.lit(0)) for k in range(bands)]
+    kept = long.groupBy("key").agg(*same).groupBy("n", "first", "ids").agg(F.min("key").alias("key")).select("key")
+    band = F.col("key").bitwiseAND(F.lit(MOST_BANDS - 1))
+    own = [F.coalesce(F.max(F.when(band == k, F.col("key"))), F.lit(0)) for k in range(bands)]
     return long.join(kept, "key").groupBy("id").agg(F.array(*own).alias("shared"))
 
 
@@ -136,17 +142,21 @@ def shared_shingles(sets: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.nd
 
 def all_shared(sets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Size of the intersection of every two rows, as a matrix product over the
-    shingles that more than one row has."""
-    n, width = len(sizes), 4096
-    _, at, counts = np.unique(sets, return_inverse=True, return_counts=True)
+    shingles that more than one row has, in order of the first row that has them: rows of
+    different groups then rarely meet in one product."""
+    n, width = len(sizes), 1024
+    _, first, at, counts = np.unique(sets, return_index=True, return_inverse=True, return_counts=True)
+    rank = np.empty(len(counts), np.int64)
+    rank[np.lexsort((first, counts == 1))] = np.arange(len(counts))
     several = counts[at] > 1
-    column = (np.cumsum(counts > 1) - 1)[at[several]]
+    column = rank[at[several]]
     row, total = np.repeat(np.arange(n), sizes)[several], np.zeros((n, n), np.float32)
     for begin in range(0, int(column.max(initial=-1)) + 1, width):
         here = (column >= begin) & (column < begin + width)
-        present = np.zeros((n, width), np.float32)
-        present[row[here], column[here] - begin] = 1
-        total += present @ present.T
+        rows, own = np.unique(row[here], return_inverse=True)
+        present = np.zeros((len(rows), width), np.float32)
+        present[own, column[here] - begin] = 1
+        total[np.ix_(rows, rows)] += present @ present.T
     return total
 
 
@@ -213,6 +223,8 @@ def links_within(members: DataFrame, shingler: Shingler, similarity: float, prun
                 a, b = a[here], b[here]
             shingles, counts = shingler(table["text"].chunk(0))
             sets, size = shingle_sets(shingles, counts)
+            group = mixed(np.searchsorted(starts, row, "right").astype(np.uint64)) >> np.uint64(20)
+            sets ^= np.repeat(group, size)  # shingles of different groups need no comparison
             near = np.minimum(size[a], size[b]) >= similarity * np.maximum(size[a], size[b]) - 1e-9
             a, b = a[near], b[near]
             if prune and len(a):
