@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from statistics import mean, pstdev
 
+from tomeworks.plans import authors
 from tomeworks.plans.authors import closest_authors
 
 
@@ -37,3 +38,18 @@ def test_closest_authors(spark):
     want = plainly(counts, books, 8)
     assert {r.book_id: r.author_alias for r in found} == {b: a for b, (_, a) in want.items()}
     assert all(abs(r.delta - want[r.book_id][0]) < 2e-6 for r in found)
+
+
+def test_authors_in_several_blocks(spark, monkeypatch):
+    """The closest author is found across blocks, without a row for each marker of a pair."""
+    monkeypatch.setattr(authors, "BLOCK", 5)
+    random.seed(8)
+    books = [(b, "en", None if b % 3 else f"A{b % 36:02d}") for b in range(60)]
+    counts = {b: Counter(random.choices("abcdefgh", k=90)) for b, *_ in books}
+    counts[3] = counts[39] = counts[6] = counts[42] = counts[1]  # two authors just like book 1
+    rows = spark.createDataFrame([(b, t, n) for b, c in counts.items() for t, n in c.items()], "book_id long, term string, n long")
+    found = closest_authors(rows, spark.createDataFrame(books, "book_id long, lang string, author_alias string"), 6)
+    want = plainly(counts, books, 6)
+    assert want[1] == (0, "A03")
+    assert {r.book_id: r.author_alias for r in found.collect()} == {b: a for b, (_, a) in want.items()}
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
