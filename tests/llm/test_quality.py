@@ -1,13 +1,14 @@
 """Text statistics against plain Python, and the learned operators on documents
 that the labels leave out."""
 
+import math
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tomeworks.llm.chat_format import chat_digests, escape, format_chats, unescape
-from tomeworks.llm.licence_scan import scan_licences
+from tomeworks.llm.licence_scan import notice_pairs, scan_licences, train
 from tomeworks.llm.quality_rules import rate_quality
 from tomeworks.llm.site_quality import rate_sites
 from tomeworks.llm.text_statistics import text_statistics
@@ -80,6 +81,17 @@ def test_licences(make_docs):
     assert len(got) == len(rows) - 1
 
 
+def test_licences_learn_from_all_texts(spark):
+    """All 20,200 stretches count, so the model is the same however their lines are numbered."""
+    notices = notice_pairs(spark)
+    gpl = [r.pair for r in notices.where("family = 'gpl' AND own").select("pair").distinct().orderBy("pair").limit(3).collect()]
+    plain = notices.where("NOT own").agg(F.min("pair")).first()[0]
+    lines = [(k, 0, plain) for k in range(20_000)] + [(k, at, pair) for k in range(20_000, 20_200) for at, pair in enumerate(gpl)]
+    found = spark.createDataFrame(lines, "id long, position int, pair long")
+    one, other = (train(rows, notices)[1] for rows in (found, found.withColumn("id", 7 * F.col("id") + 1)))
+    assert one == pytest.approx(other, abs=1e-3)
+
+
 def test_licences_among_other_text(make_docs):
     """The notices and the people named in them are made up for the test."""
     texts = {

@@ -51,9 +51,9 @@ NOTICES = {
     ],
 }
 NONE = "none"
-#: Stretches without a licence that the classifier learns from, at most, and how
-#: many of them may look surer of a family than the threshold.
-BACKGROUND, FALSE_SHARE = 5_000, 0.001
+#: Share of the stretches without a licence that may look surer of a family than
+#: the threshold.
+FALSE_SHARE = 0.001
 #: Least share of a notice's word pairs found in a stretch; of the line's, if it has fewer.
 AGREEMENT = 0.5
 
@@ -104,20 +104,20 @@ def train(found: DataFrame, notices: DataFrame) -> tuple[DataFrame, dict[str, fl
     the least probability that counts.
 
     ``found``: id of a line, position and pair, for lines that agree with no notice
-    (others may well have one). At most about ``BACKGROUND`` of their stretches are
-    learned from as text without a licence."""
+    (others may well have one). All their stretches are learned from as text without
+    a licence; those with the same pairs are one row that weighs as much as all of them."""
     spark = found.sparkSession
     longest = 2 * notices.agg(F.max("size")).first()[0]
-    others = found.groupBy("id", F.floor(F.col("position") / longest).alias("stretch")).agg(F.collect_set(F.col("pair").cast("string")).alias("pairs"))
+    others = found.groupBy("id", F.floor(F.col("position") / longest).alias("stretch")).agg(F.sort_array(F.collect_set(F.col("pair").cast("string"))).alias("pairs"))
+    others = others.groupBy("pairs").agg(F.count("*").alias("n")).withColumn("kind", F.monotonically_increasing_id())
     others = stored(others.withColumn("family", F.lit(NONE)), "background")
-    share = min(1.0, BACKGROUND / max(1, others.count()))
-    others = others.sample(share, seed=1) if share < 1 else others
+    total = others.agg(F.sum("n")).first()[0] or 1
     known = notices.groupBy("notice", "family").agg(F.collect_list(F.col("pair").cast("string")).alias("pairs")).drop("notice")
     nothing = spark.createDataFrame([(NONE, [])], "family string, pairs array<string>")
     classes = [NONE, *sorted(NOTICES)]
     label = F.array_position(F.array(*map(F.lit, classes)), F.col("family")).cast("double") - 1
-    weight = F.when(F.col("family") == NONE, 1.0).otherwise(float(max(1, others.count())) / 20)
-    rows = known.union(others.select("family", "pairs")).union(nothing).withColumn("label", label).withColumn("weight", weight)
+    rows = known.withColumn("weight", F.lit(total / 20)).union(others.select("family", "pairs", F.col("n").cast("double")))
+    rows = rows.union(nothing.withColumn("weight", F.lit(1.0))).withColumn("label", label)
     vocabulary = sorted(str(row.pair) for row in notices.select("pair").distinct().collect())
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="pairs", outputCol="features")
     model = LogisticRegression(weightCol="weight", family="multinomial", regParam=1e-4, maxIter=40).fit(counter.transform(rows))
@@ -125,9 +125,11 @@ def train(found: DataFrame, notices: DataFrame) -> tuple[DataFrame, dict[str, fl
     weights = [(int(p), family, float(table[c, k] - table[0, k])) for k, p in enumerate(vocabulary) for c, family in enumerate(classes) if c]
     biases = {family: float(bias[c] - bias[0]) for c, family in enumerate(classes) if c}
     weights = spark.createDataFrame(weights, "pair long, family string, weight double")
-    background = others.select("id", "stretch", F.explode(F.col("pairs").cast("array<long>")).alias("pair"))
-    false = family_scores(background, ["id", "stretch"], weights, biases).groupBy("id", "stretch").agg(F.max("probability").alias("p"))
-    return weights, biases, max([0.5, *false.approxQuantile("p", [1 - FALSE_SHARE], 0.0)])
+    background = others.select("kind", "n", F.explode(F.col("pairs").cast("array<long>")).alias("pair"))
+    false = stored(family_scores(background, ["kind", "n"], weights, biases).groupBy("kind", "n").agg(F.max("probability").alias("p")), "false-scores")
+    limit = false.agg(F.percentile("p", 1 - FALSE_SHARE, F.col("n"))).scalar() - 1e-12
+    least = false.where(F.col("p") >= limit).agg(F.min("p")).first()[0]
+    return weights, biases, max(0.5, least or 0.0)
 
 
 def family_scores(pairs: DataFrame, keys: list[str], weights: DataFrame, biases: dict[str, float]) -> DataFrame:
