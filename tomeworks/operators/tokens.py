@@ -7,8 +7,13 @@ corpus's partitioning by ``doc_id``.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from tomeworks.functions.text import (
     space_token_array,
@@ -72,3 +77,25 @@ def keyword_term_array(docs: DataFrame, punct: Column, text: str = "text", name:
     bound = docs.withColumn("_punct", punct)
     stripped = F.transform(whitespace_token_array(text), lambda t: strip_one_edge(t, F.col("_punct")))
     return bound.withColumn(name, stripped).drop("_punct")
+
+
+def _count_in_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        terms = batch.column("terms")
+        rows = pa.table({"row": pc.list_parent_indices(terms), "term": pc.list_flatten(terms)})
+        found = rows.group_by(["row", "term"], use_threads=False).aggregate([([], "count_all")])
+        keys = batch.drop_columns(["terms"]).take(found["row"].combine_chunks())
+        counted = pa.Table.from_batches([keys]).append_column("term", found["term"]).append_column("tf", found["count_all"])
+        yield from counted.to_batches()
+
+
+def count_keyword_terms(docs: DataFrame, punct: Column, key: str | list[str] = "doc_id", text: str = "text") -> DataFrame:
+    """How often each keyword-job term occurs in the text of each row. Columns:
+    ``key``, term, tf. Rows that share a key are counted apart.
+
+    A batch of texts is counted at a time, so the memory of a task does not grow
+    with the number of its documents."""
+    keys = _keys(key)
+    rows = keyword_term_array(docs.select(*keys, text), punct, text).select(*keys, "terms")
+    schema = StructType(rows.select(*keys).schema.fields).add("term", StringType()).add("tf", LongType())
+    return rows.mapInArrow(_count_in_rows, schema)

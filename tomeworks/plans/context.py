@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from tomeworks.functions.text import has_whitespace_token
 from tomeworks.operators.corpus import current_corpus
-from tomeworks.operators.tfidf import term_freq
-from tomeworks.operators.tokens import keyword_terms
+from tomeworks.operators.tokens import count_keyword_terms, keyword_terms
 from tomeworks.sources.lists import punctuation, stop_list
-from tomeworks.session import cut_lineage
+from tomeworks.session import stored
 from tomeworks.sources.tables import BookTables
 
 DEFAULT_PUNCT_SET = "classic"
@@ -52,13 +51,12 @@ class Library:
 
     def tf(self, set_name: str = DEFAULT_PUNCT_SET) -> DataFrame:
         """Per-document term frequencies, lazily planned."""
-        return term_freq(self.terms(set_name))
+        return count_keyword_terms(self.corpus, self.punct(set_name))
 
     def shared_tf(self, set_name: str = DEFAULT_PUNCT_SET) -> DataFrame:
-        """Term frequencies materialised once in the shared checkpoint
-        folder, for queries that read them several times (scores, document
+        """Term frequencies stored once in the shared folder, for queries that read them several times (scores, document
         frequencies, N): the text is then merged and tokenized once."""
         if set_name not in self._shared:
-            self._shared[set_name] = cut_lineage(self.tf(set_name))
+            self._shared[set_name] = stored(self.tf(set_name), "term-frequencies")
         return self._shared[set_name]
 
