@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tomeworks.operators.tokens import keyword_term_array
-from tomeworks.session import cut_lineage
+from tomeworks.session import stored
 
 
 def neighbour_counts(docs: DataFrame, punct: Column, key: str) -> DataFrame:
@@ -29,9 +29,9 @@ def phrase_scores(pairs: DataFrame, group: str) -> DataFrame:
     log-likelihood ratio of their terms being independent, rounded to 3 places.
     Only pairs seen more often than independence predicts are kept.
     Columns: those of ``pairs`` and score."""
-    pairs = cut_lineage(pairs)
-    first = cut_lineage(pairs.groupBy(group, "term_a").agg(F.sum("cnt").alias("_a")))
-    second = cut_lineage(pairs.groupBy(group, "term_b").agg(F.sum("cnt").alias("_b")))
+    pairs = stored(pairs, "phrases")
+    first = stored(pairs.groupBy(group, "term_a").agg(F.sum("cnt").alias("_a")), "first-terms")
+    second = stored(pairs.groupBy(group, "term_b").agg(F.sum("cnt").alias("_b")), "second-terms")
     totals = F.broadcast(first.groupBy(group).agg(F.sum("_a").alias("_n")))  # one row for each group
     rows = pairs.join(first, [group, "term_a"]).join(second, [group, "term_b"]).join(totals, group)
     both, a, b, n = (F.col(c).cast("double") for c in ("cnt", "_a", "_b", "_n"))

@@ -58,10 +58,9 @@ def language_phrases(spark: SparkSession, folder: str, k: int = 20, punct_set: s
     far more often than chance, without words of its core stop list.
     Columns: lang, rank, term_a, term_b, cnt, score."""
     lib = Library(spark, folder)
-    docs = lib.corpus.filter(F.col("book_id").isNotNull())
-    per_book = cut_lineage(neighbour_counts(docs, lib.punct(punct_set), "book_id"))
     langs = lib.tables.book_catalog.filter(F.col("lang").isNotNull()).select("book_id", "lang")
-    per_lang = per_book.join(langs, "book_id").groupBy("lang", "term_a", "term_b").agg(F.sum("cnt").alias("cnt"))
+    docs = lib.corpus.select("book_id", "text").join(langs, "book_id")
+    per_lang = neighbour_counts(docs, lib.punct(punct_set), "lang")
     scored = phrase_scores(per_lang, "lang").withColumn("stop_list", F.concat("lang", F.lit("-core")))
     for side in ("term_a", "term_b"):
         kept = _drop_listed(scored.withColumn("term", F.col(side)), lib.tables.stop_words, "stop_list")
