@@ -27,6 +27,7 @@ from tomeworks.functions.text import space_token_array
 from tomeworks.functions.time import utc_date
 from tomeworks.operators import tfidf
 from tomeworks.operators.corpus import VERSION_FIELDS, hidden_name
+from tomeworks.operators.counts import dense_index
 from tomeworks.operators.tokens import keyword_terms
 from tomeworks.sources.tables import BOOK_FILES, FILE_REMOVALS
 from tomeworks.streaming.changelog import ChangeLog
@@ -241,9 +242,14 @@ def new_terms_stream(
     log = ChangeLog(spark, target, ["term"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        terms = keyword_terms(batch, punct, key=["file_path", "landed_at"])
-        first = terms.groupBy("term").agg(F.min(F.struct("landed_at", "file_path")).alias("f"))
-        log.write(first.withColumn("deleted", F.lit(False)), batch_id)
+        # A term's first delivery is the one with the smallest number. The texts are dealt
+        # out first, as a batch of one file is read by few tasks.
+        order = ["landed_at", "file_path"]
+        numbered = dense_index(batch.select(*order).distinct(), order, "number")
+        texts = batch.repartition(*order).join(numbered, order)
+        first = keyword_terms(texts, punct, "number").groupBy("term").agg(F.min("number").alias("number"))
+        found = first.join(numbered, "number").select("term", F.struct(*order).alias("f"))
+        log.write(found.withColumn("deleted", F.lit(False)), batch_id)
 
     q = (
         rows.writeStream.outputMode("append")
