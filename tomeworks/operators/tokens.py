@@ -79,13 +79,26 @@ def keyword_term_array(docs: DataFrame, punct: Column, text: str = "text", name:
     return bound.withColumn(name, stripped).drop("_punct")
 
 
+def _strip_one_edge(token: str, marks: str) -> str:
+    """``functions.text.strip_one_edge`` for one token."""
+    if len(token) >= 2 and token[-1] in marks:
+        return token[:-1]
+    return token[1:] if len(token) >= 2 and token[0] in marks else token
+
+
 def _count_in_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        terms = batch.column("terms")
-        rows = pa.table({"row": pc.list_parent_indices(terms), "term": pc.list_flatten(terms)})
+        if not batch.num_rows:
+            continue
+        tokens, marks = batch.column("tokens"), batch.column("punct")[0].as_py() or ""
+        coded = pc.list_flatten(tokens).dictionary_encode()
+        # Each distinct token is stripped once; several may become the same term.
+        terms = pa.array([_strip_one_edge(t, marks) for t in coded.dictionary.to_pylist()], pa.string()).dictionary_encode()
+        rows = pa.table({"row": pc.list_parent_indices(tokens), "term": terms.indices.take(coded.indices)})
         found = rows.group_by(["row", "term"], use_threads=False).aggregate([([], "count_all")])
-        keys = batch.drop_columns(["terms"]).take(found["row"].combine_chunks())
-        counted = pa.Table.from_batches([keys]).append_column("term", found["term"]).append_column("tf", found["count_all"])
+        keys = batch.drop_columns(["tokens", "punct"]).take(found["row"].combine_chunks())
+        term = terms.dictionary.take(found["term"].combine_chunks())
+        counted = pa.Table.from_batches([keys]).append_column("term", term).append_column("tf", found["count_all"])
         yield from counted.to_batches()
 
 
@@ -96,6 +109,6 @@ def count_keyword_terms(docs: DataFrame, punct: Column, key: str | list[str] = "
     A batch of texts is counted at a time, so the memory of a task does not grow
     with the number of its documents."""
     keys = _keys(key)
-    rows = keyword_term_array(docs.select(*keys, text), punct, text).select(*keys, "terms")
+    rows = docs.select(*keys, whitespace_token_array(text).alias("tokens"), punct.alias("punct"))
     schema = StructType(rows.select(*keys).schema.fields).add("term", StringType()).add("tf", LongType())
     return rows.mapInArrow(_count_in_rows, schema)
