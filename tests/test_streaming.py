@@ -98,3 +98,19 @@ def test_empty_batches_leave_an_empty_log(spark, scratch):
     assert log.current(schema="k string, v bigint").count() == 0
     log.write(spark.createDataFrame([("a", 1, False)], "k string, v bigint, deleted boolean"), 1)
     assert [tuple(r) for r in log.current().collect()] == [("a", 1)]
+
+
+def test_latest_rows_are_found_without_a_shuffle_of_values(spark, scratch, capsys):
+    from tomeworks.streaming.changelog import ChangeLog
+
+    log = ChangeLog(spark, f"{scratch}/log", ["k"])
+    for batch, rows in enumerate([[("a", 1, False), ("b", 1, False), ("c", 1, False)], [("a", 2, False), ("b", 2, True)], [("b", 3, False), ("c", 3, True)]]):
+        log.write(spark.createDataFrame(rows, "k string, v bigint, deleted boolean"), batch)
+    for before in [1, 2, 3]:
+        found = log.latest(before)
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, log.current(before).collect()))
+    some = spark.createDataFrame([("a",), ("c",), ("d",)], "k string")
+    assert [tuple(r) for r in log.latest(3, among=some).collect()] == [("a", 2)]
+    capsys.readouterr()
+    found.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out

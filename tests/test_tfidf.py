@@ -105,3 +105,16 @@ def test_posting_blocks_cover_the_index(spark):
     assert flat == sorted((d, t) for d, term, t in rows if term == "hot")
     index = {r.term: r for r in tfidf.inverted_index(tf).collect()}
     assert index["hot"].df == 2500 and [(p.doc_id, p.tf) for p in index["rare"].postings] == [("d0001", 2)]
+
+
+def test_candidates_hold_all_keywords_and_few_other_terms(spark):
+    texts = [" ".join(f"w{j}" for j in range(1, 200) for _ in range(1 + (i * j) % 7 * (j % 11 == i % 11))) for i in range(40)]
+    tf = tfidf.term_freq(make_corpus(spark, texts).select("doc_id", F.explode(F.split("text", " ")).alias("term")).filter("hash(doc_id, term) % 3 != 0"))
+    docs = tf.groupBy("doc_id").agg(F.collect_list(F.struct("term", "tf")).alias("terms"))
+    df = tfidf.doc_freq(tf)
+    expected = sorted(map(tuple, tfidf.top_keywords(tf).collect()))
+    for known in [1, 50, 10_000]:
+        likely = tfidf.keyword_candidates(docs, df, 40, known=known)
+        found = tfidf.top_keywords(likely, n_docs=F.lit(40), df=df)
+        assert sorted(map(tuple, found.collect())) == expected
+    assert likely.count() < tf.count() / 10

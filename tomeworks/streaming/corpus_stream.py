@@ -29,9 +29,11 @@ from tomeworks.operators import tfidf
 from tomeworks.operators.corpus import VERSION_FIELDS, hidden_name
 from tomeworks.operators.counts import dense_index
 from tomeworks.operators.tokens import keyword_terms
+from tomeworks.session import stored
 from tomeworks.sources.tables import BOOK_FILES, FILE_REMOVALS
 from tomeworks.streaming.changelog import ChangeLog
 
+_TF_SCHEMA = "doc_id string, terms array<struct<term:string,tf:bigint>>"
 _KEYWORDS_SCHEMA = "doc_id string, keywords array<struct<rank:int,term:string,tf:bigint,score:double>>"
 
 CORPUS_SCHEMA = (
@@ -119,8 +121,7 @@ class CorpusStream:
         changes = _corpus_changes(states).persist()
         try:
             changed_ids = changes.select("doc_id")
-            before = self.corpus_log.current(before=batch_id, schema=CORPUS_SCHEMA)
-            withdrawn = before.join(changed_ids, "doc_id", "left_semi")
+            withdrawn = self.corpus_log.latest(before=batch_id, schema=CORPUS_SCHEMA, among=changed_ids)
             added = changes.filter(~F.col("deleted"))
             delta = (
                 added.select(F.explode(space_token_array("text")).alias("term"), F.lit(1).alias("d"))
@@ -147,17 +148,21 @@ class CorpusStream:
     def _refresh_keywords(self, batch_id: int, k: int = 5) -> None:
         """Store the keyword lists that changed in this batch.
 
-        N and document frequencies move with every batch, so all scores are
-        recomputed from the stored term frequencies; only documents whose
+        N and document frequencies move with every batch, so every document
+        is ranked again from the stored term frequencies; only documents whose
         list differs from the stored one, and deletions of documents that
         no longer have terms, are written."""
-        tf = self.term_frequencies(before=batch_id + 1)
-        fresh = tfidf.top_keywords(tf, k, n_docs=tfidf.n_units(tf)).groupBy("doc_id").agg(
+        docs = self.tf_log.latest(before=batch_id + 1, schema=_TF_SCHEMA).filter("terms is not null")
+        n_docs = docs.count()
+        df = stored(tfidf.doc_freq(docs.select(F.explode("terms.term").alias("term"))), "document-frequencies")
+        likely = tfidf.keyword_candidates(docs, df, n_docs, k)
+        fresh = tfidf.top_keywords(likely, k, n_docs=F.lit(n_docs), df=df).groupBy("doc_id").agg(
             F.array_sort(F.collect_list(F.struct("rank", "term", "tf", "score"))).alias("keywords")
         )
-        stored = self.keyword_log.current(before=batch_id, schema=_KEYWORDS_SCHEMA)
-        changed = fresh.join(stored, ["doc_id", "keywords"], "left_anti").withColumn("deleted", F.lit(False))
-        gone = stored.join(fresh.select("doc_id"), "doc_id", "left_anti").withColumn("deleted", F.lit(True))
+        fresh = stored(fresh, "keywords")
+        known = self.keyword_log.latest(before=batch_id, schema=_KEYWORDS_SCHEMA)
+        changed = fresh.join(known, ["doc_id", "keywords"], "left_anti").withColumn("deleted", F.lit(False))
+        gone = known.join(fresh.select("doc_id"), "doc_id", "left_anti").withColumn("deleted", F.lit(True))
         self.keyword_log.write(changed.unionByName(gone), batch_id)
 
     def run(self, deliveries: DataFrame, removals: DataFrame) -> None:
@@ -183,7 +188,7 @@ class CorpusStream:
         return sums.filter(F.col("cnt") > 0)
 
     def term_frequencies(self, before: int | None = None) -> DataFrame:
-        nested = self.tf_log.current(before=before, schema="doc_id string, terms array<struct<term:string,tf:bigint>>")
+        nested = self.tf_log.current(before=before, schema=_TF_SCHEMA)
         return nested.select("doc_id", F.explode("terms").alias("t")).select("doc_id", "t.term", "t.tf")
 
     def keywords(self) -> DataFrame:
