@@ -1,6 +1,10 @@
 """Alerts for lookups that the first matching delivery answers."""
 
+from datetime import timedelta
+from random import Random
+
 from tomeworks.sources.tables import BOOK_FILES, TERM_LOOKUPS
+from tomeworks.streaming import alerts
 from tomeworks.streaming.alerts import LookupAlerts
 from tomeworks.streaming.corpus_stream import read_deliveries
 
@@ -53,3 +57,25 @@ def test_alerts_once_across_restarts(spark, scratch):
 def test_no_alerts(spark, scratch):
     nobody = spark.createDataFrame([], TERM_LOOKUPS)
     assert LookupAlerts(spark, nobody, F.lit(","), f"{scratch}/out", f"{scratch}/progress").alerts().count() == 0
+
+
+def test_later_deliveries_meet_open_questions_only(spark, monkeypatch):
+    # Made-up deliveries of random letters; several land at the same time.
+    random, letters = Random(3), "abcdefghijkl"
+    deliveries = [(i, f"/{random.random()}", t(1) + timedelta(minutes=i // 3), random.choice([1, 2, None]), random.sample(letters, 4)) for i in range(300)]
+    questions = [(str(i), random.sample(letters + "z", 1 + i % 4), random.choice([1, None])) for i in range(60)]
+    compared, answers = [], alerts._answers
+
+    def counted(questions, deliveries):
+        compared.append(questions.count())
+        return answers(questions, deliveries)
+
+    monkeypatch.setattr(alerts, "_answers", counted)
+    found = alerts.first_answers(
+        spark.createDataFrame(questions, "question string, terms array<string>, shelf_id long"),
+        spark.createDataFrame(deliveries, "delivery long, file_path string, landed_at timestamp, shelf_id long, terms array<string>"),
+    )
+    want = {q: min(((at, path) for _, path, at, on, held in deliveries if set(terms) <= set(held) and shelf in (None, on)), default=None) for q, terms, shelf in questions}
+    assert {r.question: (r.landed_at, r.file_path) for r in found.collect()} == {q: first for q, first in want.items() if first}
+    early = sum(first is not None and first[0] <= t(1) + timedelta(minutes=12) for first in want.values())  # in the first eighth
+    assert early and (compared[0], compared[-1]) == (len(questions), len(questions) - early)

@@ -35,7 +35,12 @@ WHITESPACE_CLASS = (
     "\\t-\\r\\x1C-\\x20\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
 )
-WHITESPACE_RUN = "[" + WHITESPACE_CLASS + "]+"
+# The same class for the split of whole texts, several times as fast: Java looks up
+# single characters below U+0100 in a table and skips the rest for most others.
+WHITESPACE_RUN = (
+    "[\\t\\n\\x0B\\f\\r\\x1C\\x1D\\x1E\\x1F\\x20\\x{85}\\x{A0}"
+    "[\\x{1680}-\\x{3000}&&[\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]]]+"
+)
 NON_WHITESPACE = "[^" + WHITESPACE_CLASS + "]"
 NON_SPACE_SEPARATOR = "[^ \\n\\r\\x0B\\f\\x1C-\\x1E\\x{85}\\x{2028}\\x{2029}]"
 

@@ -79,6 +79,14 @@ def keyword_term_array(docs: DataFrame, punct: Column, text: str = "text", name:
     return bound.withColumn(name, stripped).drop("_punct")
 
 
+def distinct_keyword_terms(docs: DataFrame, punct: Column, text: str = "text", name: str = "terms") -> DataFrame:
+    """Add the different keyword-job terms of each text as an array column
+    ``name``. Each different token is stripped once."""
+    bound = docs.withColumns({"_punct": punct, name: F.array_distinct(whitespace_token_array(text))})
+    stripped = F.transform(name, lambda t: strip_one_edge(t, F.col("_punct")))
+    return bound.withColumn(name, F.array_distinct(stripped)).drop("_punct")
+
+
 def _strip_one_edge(token: str, marks: str) -> str:
     """``functions.text.strip_one_edge`` for one token."""
     if len(token) >= 2 and token[-1] in marks:

@@ -11,19 +11,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomeworks.operators.corpus import hidden_name
-from tomeworks.operators.tokens import keyword_term_array
+from tomeworks.operators.tokens import distinct_keyword_terms
 from tomeworks.plans.search import requests_of, terms_of_lookups
 from tomeworks.session import stored
 from tomeworks.streaming.changelog import ChangeLog
 
 
+#: Shares of the deliveries, the earliest first, that are compared before the rest.
+EARLIEST = (1 / 64, 1 / 8)
+
+
 def first_answers(questions: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The first delivery, by ``landed_at`` and ``file_path``, with all terms of each
     question. Columns: question, landed_at, file_path.
 
     ``questions`` has question, terms and shelf_id (null: any shelf), ``deliveries``
-    has delivery, file_path, landed_at, shelf_id and terms. Only deliveries with a
-    question's rarest term are compared with it."""
+    has delivery, file_path, landed_at, shelf_id and terms. The earliest deliveries
+    settle most questions, and the others are compared with those still open only."""
+    landed = F.unix_micros("landed_at")
+    ends = deliveries.agg(F.percentile_approx(landed, list(EARLIEST))).first()[0] or []
+    found, after = None, None
+    for end in [*sorted(set(ends)), None]:
+        part = deliveries if after is None else deliveries.filter(landed > after)
+        answers = stored(_answers(questions, part if end is None else part.filter(landed <= end)), "answers")
+        questions = questions.join(answers, "question", "left_anti")
+        found, after = answers if found is None else found.unionByName(answers), end
+    return found
+
+
+def _answers(questions: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """``first_answers`` in one step. Only deliveries with a question's rarest term are
+    compared with it."""
     asked = questions.select("question", F.explode("terms").alias("term"))
     postings = deliveries.select("delivery", F.col("shelf_id").alias("_shelf"), F.explode("terms").alias("term"))
     postings = postings.join(asked.select("term").distinct(), "term", "left_semi")
@@ -38,7 +56,8 @@ def first_answers(questions: DataFrame, deliveries: DataFrame) -> DataFrame:
     keys = stored(rarest.join(questions, "question").select("question", "term", F.col("terms").alias("_asked"), "shelf_id"), "questions")
     candidates = keys.join(postings, "term").filter(F.col("shelf_id").isNull() | (F.col("shelf_id") == F.col("_shelf")))
     texts = deliveries.select("delivery", "landed_at", "file_path", "terms")
-    answers = candidates.select("question", "_asked", "delivery").join(texts, "delivery").filter(F.size(F.array_except("_asked", "terms")) == 0)
+    holds_all = F.forall("_asked", lambda term: F.array_contains("terms", term))
+    answers = candidates.select("question", "_asked", "delivery").join(texts, "delivery").filter(holds_all)
     return answers.groupBy("question").agg(F.min(F.struct("landed_at", "file_path")).alias("_first")).select("question", "_first.*")
 
 
@@ -64,7 +83,7 @@ class LookupAlerts:
         if before is not None:
             questions = questions.join(before, "question", "left_anti")
         readable = batch.filter(F.col("content").isNotNull() & ~hidden_name("file_path"))
-        terms = keyword_term_array(readable, self.punct, "content").withColumn("terms", F.array_distinct("terms"))
+        terms = distinct_keyword_terms(readable, self.punct, "content")
         numbered = terms.select(F.monotonically_increasing_id().alias("delivery"), "file_path", "landed_at", "shelf_id", "terms")
         self.settled.write(first_answers(questions, stored(numbered, "deliveries")), number)
         settled = self.settled.entries()
