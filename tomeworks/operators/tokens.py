@@ -8,7 +8,9 @@ corpus's partitioning by ``doc_id``.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -94,7 +96,16 @@ def _strip_one_edge(token: str, marks: str) -> str:
     return token[1:] if len(token) >= 2 and token[0] in marks else token
 
 
-def _count_in_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _most_frequent(found: pa.Table, terms: pa.Array, k: int) -> pa.Table:
+    """The ``k`` terms of each row with the highest counts, ties by term."""
+    place = np.argsort(pc.sort_indices(terms).to_numpy())
+    row, term, count = (found[c].to_numpy() for c in ("row", "term", "count_all"))
+    order = np.lexsort((place[term], -count, row))
+    row = row[order]
+    return found.take(order[np.arange(len(row)) - np.searchsorted(row, row) < k])
+
+
+def _count_in_rows(batches: Iterable[pa.RecordBatch], k: int | None = None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -104,19 +115,24 @@ def _count_in_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         terms = pa.array([_strip_one_edge(t, marks) for t in coded.dictionary.to_pylist()], pa.string()).dictionary_encode()
         rows = pa.table({"row": pc.list_parent_indices(tokens), "term": terms.indices.take(coded.indices)})
         found = rows.group_by(["row", "term"], use_threads=False).aggregate([([], "count_all")])
+        if k is not None:
+            found = _most_frequent(found, terms.dictionary, k)
         keys = batch.drop_columns(["tokens", "punct"]).take(found["row"].combine_chunks())
         term = terms.dictionary.take(found["term"].combine_chunks())
         counted = pa.Table.from_batches([keys]).append_column("term", term).append_column("tf", found["count_all"])
         yield from counted.to_batches()
 
 
-def count_keyword_terms(docs: DataFrame, punct: Column, key: str | list[str] = "doc_id", text: str = "text") -> DataFrame:
+def count_keyword_terms(
+    docs: DataFrame, punct: Column, key: str | list[str] = "doc_id", text: str = "text", k: int | None = None
+) -> DataFrame:
     """How often each keyword-job term occurs in the text of each row. Columns:
-    ``key``, term, tf. Rows that share a key are counted apart.
+    ``key``, term, tf. Rows that share a key are counted apart. With ``k``, only
+    the ``k`` most frequent terms of each row are given, ties by term.
 
     A batch of texts is counted at a time, so the memory of a task does not grow
     with the number of its documents."""
     keys = _keys(key)
     rows = docs.select(*keys, whitespace_token_array(text).alias("tokens"), punct.alias("punct"))
     schema = StructType(rows.select(*keys).schema.fields).add("term", StringType()).add("tf", LongType())
-    return rows.mapInArrow(_count_in_rows, schema)
+    return rows.mapInArrow(partial(_count_in_rows, k=k), schema)

@@ -35,8 +35,11 @@ def document_length_profile(spark: SparkSession, folder: str, punct_set: str = D
 
 
 def top_terms_per_document(spark: SparkSession, folder: str, k: int = 5, punct_set: str = DEFAULT_PUNCT_SET) -> DataFrame:
-    """The ``k`` most frequent terms of each document by raw count."""
-    tf = Library(spark, folder).tf(punct_set)
+    """The ``k`` most frequent terms of each document by raw count. They are chosen
+    where the text is counted; only they are sorted."""
+    counts.check_k(k)
+    lib = Library(spark, folder)
+    tf = tokens.count_keyword_terms(lib.corpus, lib.punct(punct_set), k=k)
     best = counts.top_k_per_group(tf, "doc_id", [F.desc("tf"), F.asc("term")], k)
     return best.select("doc_id", "rank", "term", "tf")
 
