@@ -9,7 +9,7 @@ from tomeworks.operators.excerpts import best_passages
 from tomeworks.operators.phrases import neighbour_counts, phrase_scores
 from tomeworks.operators.spelling import nearest_words
 from tomeworks.plans.core import document_frequencies
-from tomeworks.plans.search import lookup_excerpts, lookup_spelling_suggestions, lookup_terms, ranked_lookup_results
+from tomeworks.plans.search import Search, lookup_excerpts, lookup_spelling_suggestions, lookup_terms, ranked_lookup_results
 
 
 def edits(a, b):
@@ -86,3 +86,10 @@ def test_phrase_scores(spark):
     got = {(r.grp, r.term_a, r.term_b): (r.cnt, r.score) for r in scored.collect()}
     assert got.keys() == want.keys() and got["x", "new", "york"][0] == 2
     assert all(got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 0.0011 for k in want)
+
+
+def test_only_postings_of_requested_terms_are_scored(spark, sf0001):
+    search = Search(spark, sf0001)
+    asked = {r.term for r in search.lookup_terms.collect()}
+    want = {(r.doc_id, r.term, r.tf) for r in search.tf.collect() if r.term in asked}
+    assert want and {(r.doc_id, r.term, r.tf) for r in search.scores().collect()} == want
