@@ -5,6 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from tomeworks.operators import excerpts
 from tomeworks.operators.excerpts import best_passages
 from tomeworks.operators.phrases import neighbour_counts, phrase_scores
 from tomeworks.operators.spelling import nearest_words
@@ -93,3 +94,17 @@ def test_only_postings_of_requested_terms_are_scored(spark, sf0001):
     asked = {r.term for r in search.lookup_terms.collect()}
     want = {(r.doc_id, r.term, r.tf) for r in search.tf.collect() if r.term in asked}
     assert want and {(r.doc_id, r.term, r.tf) for r in search.scores().collect()} == want
+
+
+def test_excerpts_leave_other_words_in_their_text(spark, monkeypatch):
+    kept, stored = [], excerpts.stored
+
+    def counted(rows, name):
+        kept.append(rows.count())
+        return stored(rows, name)
+
+    monkeypatch.setattr(excerpts, "stored", counted)
+    docs = spark.createDataFrame([("d", " ".join(["word"] * 500) + " Cat")], "doc_id string, text string")
+    wanted = spark.createDataFrame([(["cat"], "d")], "terms array<string>, doc_id string")
+    assert [r.match_pos for r in best_passages(docs, wanted, F.lit(".")).collect()] == [500]
+    assert max(kept) == 1

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tomeworks.functions.text import lowercase, split_on_whitespace, strip_one_edge
-from tomeworks.session import cut_lineage
+from tomeworks.session import stored
 
 #: Tokens shown before a match and after it.
 BEFORE, AFTER = 10, 19
@@ -20,18 +20,18 @@ def best_passages(docs: DataFrame, wanted: DataFrame, punct: Column) -> DataFram
 
     Columns: terms, doc_id, match_pos (0-based), n_terms, excerpt (the tokens as
     written, joined by single spaces). Rows without a match are left out. The
-    documents are cut into tokens once, and a passage takes its own tokens only."""
-    tokens = docs.select("doc_id", F.posexplode(split_on_whitespace("text")).alias("pos", "token"))
-    tokens = cut_lineage(tokens.withColumn("term", strip_one_edge(lowercase("token"), punct)))
+    documents are cut into tokens once; of these, only requested terms are matched."""
+    texts = stored(docs.select("doc_id", split_on_whitespace("text").alias("tokens")), "tokens")
     asked = wanted.select("terms", "doc_id", F.explode("terms").alias("term"))
+    known = stored(asked.select("term").distinct(), "asked-terms")
+    tokens = texts.select("doc_id", F.posexplode("tokens").alias("pos", "token"))
+    tokens = tokens.select("doc_id", "pos", strip_one_edge(lowercase("token"), punct).alias("term")).join(known, "term", "left_semi")
     matches = tokens.join(asked, ["doc_id", "term"]).select("terms", "doc_id", "pos", "term")
     around = Window.partitionBy("terms", "doc_id").orderBy("pos").rangeBetween(-BEFORE, AFTER)
     rated = matches.withColumn("n_terms", F.size(F.collect_set("term").over(around)))
     top = rated.groupBy("terms", "doc_id").agg(F.min(F.struct((-F.col("n_terms")).alias("_less"), "pos")).alias("_b"))
-    best = cut_lineage(top.select("terms", "doc_id", F.col("_b.pos").alias("match_pos"), (-F.col("_b._less")).alias("n_terms")))
-    places = best.select("doc_id", "match_pos", F.explode(F.sequence(F.col("match_pos") - BEFORE, F.col("match_pos") + AFTER)).alias("pos"))
-    shown = places.distinct().join(tokens.select("doc_id", "pos", "token"), ["doc_id", "pos"])
-    texts = shown.groupBy("doc_id", "match_pos").agg(F.array_sort(F.collect_list(F.struct("pos", "token"))).alias("_t"))
-    texts = texts.select("doc_id", "match_pos", F.array_join("_t.token", " ").alias("excerpt"))
-    joined = best.join(texts, ["doc_id", "match_pos"])
-    return joined.select("terms", "doc_id", F.col("match_pos").cast("long").alias("match_pos"), "n_terms", "excerpt")
+    best = stored(top.select("terms", "doc_id", F.col("_b.pos").alias("match_pos"), (-F.col("_b._less")).alias("n_terms")), "matches")
+    begin = F.greatest(F.col("match_pos") - BEFORE, F.lit(0))
+    shown = F.slice("tokens", begin + 1, F.col("match_pos") + AFTER + 1 - begin)
+    joined = best.join(texts, "doc_id")
+    return joined.select("terms", "doc_id", F.col("match_pos").cast("long").alias("match_pos"), "n_terms", F.array_join(shown, " ").alias("excerpt"))
